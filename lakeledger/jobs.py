@@ -239,3 +239,40 @@ def schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_drift_files(spark: SparkSession, folder: str) -> DataFrame:
     return audits.header_drift_files(_model(spark, folder))
+
+
+# ---- landing and the scheduled refresh ------------------------------------------------------
+def _land(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    import os
+
+    from lakeledger.plans import bronze
+    from lakeledger.session import run_folder
+    from lakeledger.sources.tables import TableStore
+
+    store = TableStore(spark, run_folder(spark, f"bronze-{feed}"))
+    store.create_layers()
+    manifest = spark.read.parquet(os.path.join(folder, "feed_files.parquet"))
+    bronze.ingest_stream(spark, store, folder, feed, manifest, os.path.join(store.root, "_checkpoints"))
+    return store.read("bronze", bronze.bronze_name(feed))
+
+
+def bronze_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder, "customers")
+
+
+def bronze_branches(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder, "branches")
+
+
+def bronze_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder, "accounts")
+
+
+def bronze_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder, "transactions")
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeledger.plans import refresh
+
+    return refresh.run(spark, folder)

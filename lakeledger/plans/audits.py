@@ -288,17 +288,21 @@ def late_arriving_transactions(m: BankModel, min_delay_days: int = 2) -> DataFra
 # ---- landing-file headers -------------------------------------------------------------------
 
 
-def _files(m: BankModel) -> DataFrame:
-    mf = m.manifest
-    return mf.select(
+def _files(manifest: DataFrame) -> DataFrame:
+    return manifest.select(
         "feed", "file_name", "modified_at", split_header(F.col("header")).alias("names"),
         F.struct("modified_at", "file_name").alias("_order"),
     )
 
 
-def schema_discovery(m: BankModel) -> DataFrame:
-    """The column set each feed has learned from its headers, in order of first appearance."""
-    files = _files(m)
+def schema_discovery_of(manifest: DataFrame) -> DataFrame:
+    """The column set each feed has learned from its headers, in order of first appearance.
+
+    The first file's header gives positions 1..n; each later file (by
+    modification time, then name) appends the names it brings that are not
+    known yet, in its header order.
+    """
+    files = _files(manifest)
     cols = files.select("feed", "file_name", "_order", F.posexplode("names").alias("pos", "column_name"))
     per_col = cols.groupBy("feed", "column_name").agg(
         F.min_by(F.struct("file_name", "pos"), F.col("_order")).alias("first"),
@@ -314,8 +318,12 @@ def schema_discovery(m: BankModel) -> DataFrame:
     )
 
 
+def schema_discovery(m: BankModel) -> DataFrame:
+    return schema_discovery_of(m.manifest)
+
+
 def header_drift_files(m: BankModel) -> DataFrame:
-    files = _files(m)
+    files = _files(m.manifest)
     base = files.groupBy(F.col("feed").alias("_feed")).agg(F.min_by("names", "_order").alias("base"))
     joined = files.join(base, F.col("feed") == F.col("_feed"))
     names, base_names = F.col("names"), F.col("base")

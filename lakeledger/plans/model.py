@@ -90,6 +90,16 @@ class BankModel:
         self.finite_amounts = finite_amounts
         self._staged: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, landed: dict[str, DataFrame], manifest: DataFrame,
+                    groups: DataFrame | None = None, **kwargs) -> "BankModel":
+        """A model over landed feeds keyed by feed name (``customers`` ...)."""
+        tables = {FEEDS[f].table: df for f, df in landed.items()}
+        tables[MANIFEST] = manifest
+        if groups is not None:
+            tables[GROUPS] = groups
+        return cls(spark, tables, **kwargs)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> "BankModel":
         folder = folder.rstrip("/")
@@ -151,8 +161,12 @@ class BankModel:
         return self._staged[feed]
 
     def clean(self, feed: str) -> DataFrame:
-        spec = FEEDS[feed]
-        return self.staged(feed).where(F.col(VERDICT)).select(*spec.clean_columns)
+        return self.clean_of(feed, self.staged(feed))
+
+    @staticmethod
+    def clean_of(feed: str, staged: DataFrame) -> DataFrame:
+        """Rows of a staged feed that pass every rule, without flags or lineage."""
+        return staged.where(F.col(VERDICT)).select(*FEEDS[feed].clean_columns)
 
     def with_lineage(self, rows: DataFrame) -> DataFrame:
         """Lineage columns: file name and path, load time and file modification time."""
@@ -166,8 +180,12 @@ class BankModel:
         )
 
     def quarantine(self, feed: str) -> DataFrame:
+        return self.quarantine_of(feed, self.staged(feed))
+
+    def quarantine_of(self, feed: str, staged: DataFrame) -> DataFrame:
+        """Rejected rows of a staged feed with lineage, flags, reason and write time."""
         spec = FEEDS[feed]
-        rejected = self.with_lineage(self.staged(feed).where(~F.col(VERDICT)))
+        rejected = self.with_lineage(staged.where(~F.col(VERDICT)))
         return rejected.select(
             *spec.raw_columns, "file_name", "file_path", "ingestion_date", "update_date",
             *spec.flags, VERDICT, REASON, F.current_timestamp().alias("quarantine_timestamp"),
