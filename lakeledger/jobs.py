@@ -276,3 +276,50 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from lakeledger.plans import refresh
 
     return refresh.run(spark, folder)
+
+
+# ---- incremental daily runs -----------------------------------------------------------------
+# The run that stops between the clean and quarantine writes in the restart scenario.
+STOPPED_RUN = "2024-07-01T10:08:35+00:00"
+
+
+def _daily_runs(spark: SparkSession, folder: str, stop_after_clean=()):
+    import os
+
+    from lakeledger.plans.specs import FEEDS
+    from lakeledger.session import run_folder
+    from lakeledger.sources.tables import TableStore
+    from lakeledger.streaming.daily_runs import DailyRuns
+
+    store = TableStore(spark, run_folder(spark, "daily-runs"))
+    store.create_layers()
+    landed = {f: spark.read.parquet(os.path.join(folder, f"{s.table}.parquet")) for f, s in FEEDS.items()}
+    manifest = spark.read.parquet(os.path.join(folder, "feed_files.parquet"))
+    runs = DailyRuns(spark, landed, manifest, store, stop_after_clean=stop_after_clean)
+    runs.run_all()
+    return runs
+
+
+def incremental_accounts_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return _daily_runs(spark, folder).outcomes("accounts")
+
+
+def incremental_transactions_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return _daily_runs(spark, folder).outcomes("transactions")
+
+
+def incremental_fact_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return _daily_runs(spark, folder).fact()
+
+
+def refresh_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    from datetime import datetime
+
+    runs = _daily_runs(spark, folder, stop_after_clean=[datetime.fromisoformat(STOPPED_RUN)])
+    return runs.final_tables("transactions")
+
+
+def quarantine_recheck(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeledger.streaming import daily_runs
+
+    return daily_runs.quarantine_recheck(_daily_runs(spark, folder))

@@ -56,6 +56,10 @@ class TableStore:
         """The table with its batch id column."""
         return self.spark.read.option("mergeSchema", "true").parquet(self.path(layer, name))
 
+    def read_batch(self, layer: str, name: str, batch_id: int) -> DataFrame:
+        """One batch folder of a table, without the batch id column."""
+        return self.spark.read.parquet(os.path.join(self.path(layer, name), f"{BATCH}={batch_id}"))
+
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
         writer = df.write.mode("overwrite")
         if partition_by:
