@@ -16,11 +16,14 @@ from lakeledger.operators.aggregates import bucket_sums, side_by_side
 from lakeledger.plans.kpis import flow_buckets
 from lakeledger.plans.model import PARENT, BankModel
 
-SUCCESS = F.col("is_successful") == 1
+
+
+def _success() -> Column:
+    return F.col("is_successful") == 1
 
 
 def _successful_sum(measure: str = "amount") -> Column:
-    return F.sum(F.when(SUCCESS, F.col(measure)))
+    return F.sum(F.when(_success(), F.col(measure)))
 
 
 def daily_transaction_totals(m: BankModel) -> DataFrame:
@@ -58,7 +61,7 @@ def branch_transaction_summary(m: BankModel) -> DataFrame:
 
 def region_monthly_value(m: BankModel) -> DataFrame:
     per_branch = (
-        m.fact().where(SUCCESS)
+        m.fact().where(_success())
         .groupBy("branch_id", "transaction_year", "transaction_month")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("v"))
     )
@@ -87,7 +90,7 @@ def merchant_category_summary(m: BankModel) -> DataFrame:
         F.count(F.lit(1)).alias("payment_rows"),
         F.countDistinct("merchant_name").alias("distinct_merchants"),
         _successful_sum().alias("successful_value"),
-        F.avg(F.when(SUCCESS, F.col("amount"))).alias("avg_successful_amount"),
+        F.avg(F.when(_success(), F.col("amount"))).alias("avg_successful_amount"),
     )
 
 
@@ -113,7 +116,7 @@ def approx_distinct_accounts_by_month(m: BankModel) -> DataFrame:
 
 def approx_amount_quantiles_by_type(m: BankModel) -> DataFrame:
     a = F.col("amount")
-    rows = m.fact().where(SUCCESS & ~F.isnan(a) & (F.abs(a) < F.lit(float("inf"))))
+    rows = m.fact().where(_success() & ~F.isnan(a) & (F.abs(a) < F.lit(float("inf"))))
     q = F.percentile_approx(a, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return rows.groupBy("transaction_type").agg(F.count(F.lit(1)).alias("successful_rows"), q.alias("q")).select(
         "transaction_type", "successful_rows",
@@ -138,7 +141,7 @@ def approx_top_merchants(m: BankModel, k: int = 20) -> DataFrame:
     counts are exact, which is within any approximation bound.
     """
     rows = m.fact().where(
-        (F.col("transaction_type") == "Payment") & SUCCESS & F.col("merchant_name").isNotNull()
+        (F.col("transaction_type") == "Payment") & _success() & F.col("merchant_name").isNotNull()
     )
     counts = rows.groupBy("merchant_name").agg(F.count(F.lit(1)).alias("approx_count"))
     return counts.orderBy(F.desc("approx_count"), F.asc("merchant_name")).limit(k)
@@ -230,7 +233,7 @@ def account_date_conflicts(m: BankModel) -> DataFrame:
 
 
 def successful_flow_by_account(m: BankModel) -> DataFrame:
-    flows = bucket_sums(m.fact().where(SUCCESS), ["account_id"], "amount", flow_buckets())
+    flows = bucket_sums(m.fact().where(_success()), ["account_id"], "amount", flow_buckets())
     return flows.withColumn("net_flow", F.col("total_inflow") - F.col("total_outflow"))
 
 
@@ -282,7 +285,7 @@ def nonfinite_amounts(m: BankModel) -> DataFrame:
 
 def finite_amount_kpis(m: BankModel) -> DataFrame:
     """Headline KPIs from a fact whose amount rule also rejects NaN and infinite amounts."""
-    fact = m.variant(finite_amounts=True).fact().where(SUCCESS)
+    fact = m.variant(finite_amounts=True).fact().where(_success())
     a = F.col("amount")
     return fact.agg(
         F.count("transaction_id").alias("total_successful_transaction"),

@@ -221,7 +221,7 @@ def customer_latest_rows(m: BankModel) -> DataFrame:
     """Last valid delivery per customer in file order (file name kept for reporting)."""
     spec = FEEDS["customers"]
     valid = judged_deliveries(m, "customers").where(F.col(VERDICT))
-    return last_per_key(valid.drop("_order"), F.col(spec.key), file_order(spec))
+    return last_per_key(valid, F.col(spec.key), [F.col("_order")]).drop("_order")
 
 
 def customer_latest_upsert(m: BankModel) -> DataFrame:
