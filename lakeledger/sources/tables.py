@@ -77,7 +77,7 @@ class TableStore:
     def register(self, layer: str, name: str) -> None:
         """Expose a stored table in its layer's database."""
         full = f"`{self.database(layer)}`.`{name}`"
-        if not self.spark.catalog.tableExists(name, self.database(layer)):
+        if not self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
             self.spark.catalog.createTable(full, path=self.path(layer, name), source="parquet")
         try:
             self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")

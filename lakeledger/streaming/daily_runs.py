@@ -106,6 +106,7 @@ class DailyRuns:
         self.run_time: datetime | None = None
         self.run_index = -1
         self.stopped: list[datetime] = []
+        self.interrupted: list[datetime] = []
 
     # ---- schedule --------------------------------------------------------------------------
     def run_times(self) -> list[datetime]:
@@ -158,6 +159,7 @@ class DailyRuns:
             if self.run_time not in self.stop_after_clean:
                 raise
             self.stopped.append(self.run_time)
+            self.interrupted.append(self.run_time)
 
     def verdicts(self, feed: str, before_batch: int | None = None) -> DataFrame | None:
         name = f"_verdicts_{feed}"
