@@ -323,3 +323,9 @@ def quarantine_recheck(spark: SparkSession, folder: str) -> DataFrame:
     from lakeledger.streaming import daily_runs
 
     return daily_runs.quarantine_recheck(_daily_runs(spark, folder))
+
+
+def quarantine_review_release(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeledger.plans import review
+
+    return review.quarantine_review_release(_model(spark, folder))

@@ -163,3 +163,23 @@ def test_reader_masking(spark):
     assert (masked.email, masked.phone, masked.full_name) == ("a@***@b.co", "******123", "Asha Rao")
     clear = analytics.customer_dim_for_reader(m, "reader@corp.test").first()
     assert (clear.email, clear.phone) == ("a@b.co", "123")
+
+
+def test_review_release_of_corrected_key(spark):
+    from lakeledger.plans import review
+
+    later = datetime(2024, 2, 1)
+    m = model(spark, customers=rows(
+        "customers",
+        {"customer_id": "C1"},
+        {"customer_id": "C2", "email": "broken"},
+        {"customer_id": "C2", "email": "fixed@example.com", "file_name": "customers_2.csv", "file_modified_at": later},
+    ))
+    out = [r for r in review.quarantine_review_release(m).collect() if r.feed == "customers"]
+    assert [(r.record_id, r.released_from_file, r.quarantine_reason) for r in out] == [
+        ("C2", "customers_2.csv", "Invalid email format")
+    ]
+    assert '"email":"fixed@example.com"' in out[0].released_row
+    approve = spark.createDataFrame([("C2", "approve")], "record_id string, decision string")
+    approved = review.release(m.quarantine("customers"), m.clean("customers"), approve, "customers").collect()
+    assert [(r.customer_id, r.email) for r in approved] == [("C2", "broken")]
