@@ -57,19 +57,16 @@ def files_to_land(store: TableStore, manifest: DataFrame) -> int:
     return pending.count()
 
 
-def write_fact(store: TableStore, fact: DataFrame, files_per_date: int = 1) -> None:
+def write_fact(store: TableStore, fact: DataFrame) -> None:
     """Store the fact partitioned by transaction date.
 
-    Rows are first shuffled by date (and, with ``files_per_date`` > 1, a hash
-    of the transaction id) so each date is written by few tasks instead of
-    every task writing a small file for every date.
+    The ``rebalance`` hint shuffles rows by date and lets adaptive execution
+    size the write tasks: a heavy date is split over several tasks (files of
+    about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``) and light dates
+    share one, so neither huge nor tiny files are written.
     """
-    if files_per_date > 1:
-        salt = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_date))
-        fact = fact.repartition("transaction_date", salt)
-    else:
-        fact = fact.repartition("transaction_date")
-    store.overwrite(fact, "gold", "gold_fact_transactions", partition_by=("transaction_date",))
+    store.overwrite(fact.hint("rebalance", "transaction_date"), "gold", "gold_fact_transactions",
+                    partition_by=("transaction_date",))
 
 
 def dataset_sizes(store: TableStore) -> DataFrame:
@@ -82,8 +79,7 @@ def dataset_sizes(store: TableStore) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
-def run(spark: SparkSession, folder: str, store: TableStore | None = None, clock: datetime | None = None,
-        files_per_date: int = 1) -> DataFrame:
+def run(spark: SparkSession, folder: str, store: TableStore | None = None, clock: datetime | None = None) -> DataFrame:
     """Refresh every table from the landed feeds in ``folder``; returns each dataset's size."""
     store = store or TableStore(spark, run_folder(spark, "refresh"))
     store.create_layers()
@@ -114,9 +110,11 @@ def run(spark: SparkSession, folder: str, store: TableStore | None = None, clock
     store.overwrite(gold.dim_branch(parents["branches"], model.clock_date), "gold", "gold_dim_branch")
     store.overwrite(gold.dim_account(parents["accounts"], model.clock_date), "gold", "gold_dim_account")
     clean_txns = store.read("silver", "_staged_transactions").where(F.col(VERDICT))
-    write_fact(store, gold.fact_transactions(clean_txns, PARENT), files_per_date)
+    write_fact(store, gold.fact_transactions(clean_txns, PARENT))
 
-    fact = store.read("gold", "gold_fact_transactions")
+    # The KPIs read the same rows from the stored, unpartitioned verdicts (through the
+    # fact projection), which saves listing every date folder of the fact again.
+    fact = gold.fact_transactions(clean_txns, PARENT)
     store.overwrite(kpis.total_transaction_value(fact), "gold", "kpi_total_transaction_value")
     store.overwrite(kpis.total_transaction_count(fact), "gold", "kpi_total_transaction_count")
     store.overwrite(kpis.account_outflow_inflow(fact), "gold", "kpi_account_outflow_inflow")

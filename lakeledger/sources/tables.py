@@ -48,13 +48,18 @@ class TableStore:
         except AnalysisException:
             return False
 
+    def _reader(self, layer: str):
+        # Only bronze widens its schema over time; merging schemas reads every
+        # file footer, so the other layers skip it.
+        return self.spark.read.option("mergeSchema", "true" if layer == "bronze" else "false")
+
     def read(self, layer: str, name: str) -> DataFrame:
-        df = self.spark.read.option("mergeSchema", "true").parquet(self.path(layer, name))
+        df = self._reader(layer).parquet(self.path(layer, name))
         return df.drop(BATCH) if BATCH in df.columns else df
 
     def read_batches(self, layer: str, name: str) -> DataFrame:
         """The table with its batch id column."""
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path(layer, name))
+        return self._reader(layer).parquet(self.path(layer, name))
 
     def read_batch(self, layer: str, name: str, batch_id: int) -> DataFrame:
         """One batch folder of a table, without the batch id column."""

@@ -103,6 +103,7 @@ class DailyRuns:
         self.model = BankModel.from_tables(spark, landed, manifest, clock=clock)
         self.checkpoints = os.path.join(store.root, "_checkpoints")
         self.stop_after_clean = {t.astimezone(timezone.utc) for t in stop_after_clean}
+        self._written: set[tuple[str, str]] = set()
         self.run_time: datetime | None = None
         self.run_index = -1
         self.stopped: list[datetime] = []
@@ -122,12 +123,14 @@ class DailyRuns:
         self.run_time, self.run_index = run_time, index
         files = self.manifest.where(F.col("_run") == F.lit(run_time)).select("feed", "file_name")
         feeds_with_files = {r.feed for r in files.select("feed").distinct().collect()}
+        validated = set()
         for feed in FEED_ORDER:
             if feed in feeds_with_files:
                 self._land(feed, files.where(F.col("feed") == feed).select("file_name"))
             if feed in feeds_with_files or self._pending(feed):
                 self._validate(feed)
-        if not self.stopped:
+                validated.add(feed)
+        if "transactions" in validated and not self.stopped:
             self._append_fact()
 
     # ---- steps -----------------------------------------------------------------------------
@@ -161,9 +164,14 @@ class DailyRuns:
             self.stopped.append(self.run_time)
             self.interrupted.append(self.run_time)
 
+    def _exists(self, layer: str, name: str) -> bool:
+        if (layer, name) not in self._written and self.store.exists(layer, name):
+            self._written.add((layer, name))
+        return (layer, name) in self._written
+
     def verdicts(self, feed: str, before_batch: int | None = None) -> DataFrame | None:
         name = f"_verdicts_{feed}"
-        if not self.store.exists("silver", name):
+        if not self._exists("silver", name):
             return None
         df = self.store.read_batches("silver", name)
         if before_batch is not None:
@@ -174,7 +182,7 @@ class DailyRuns:
         """Clean parent tables as committed so far (empty before a parent's first run)."""
         parents = {}
         for p in FEEDS[feed].parents:
-            if self.store.exists("silver", f"silver_{p}"):
+            if self._exists("silver", f"silver_{p}"):
                 parents[p] = self.store.read("silver", f"silver_{p}")
             else:
                 parents[p] = self.model.clean(p).limit(0)
@@ -201,7 +209,7 @@ class DailyRuns:
 
     def _append_fact(self) -> None:
         name = "_verdicts_transactions"
-        if not self.store.exists("silver", name):
+        if not self._exists("silver", name):
             return
         schema = self.store.read_batches("silver", name).schema
         source = self.spark.readStream.schema(schema).parquet(self.store.path("silver", name))
