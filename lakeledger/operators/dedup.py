@@ -1,40 +1,48 @@
 """Deterministic first-wins and last-wins row selection per key.
 
-Both are a single ``groupBy(key).agg(min_by/max_by(row, order))``. The
-aggregate is combined map-side before the shuffle, so a hot key (for
-instance the one group that all NULL ids form, or a key that holds a third
-of the rows) leaves each map task as one partial row instead of landing
-whole in one reducer, and no window has to sort a whole group.
+Both are ``row_number() over (partition by key order by ...) = 1``. Spark
+plans the ``= 1`` filter as a group limit on both sides of the shuffle: each
+map task keeps only its best row per key before exchanging, so a hot key
+(for instance the one group that all NULL ids form, or a key holding a
+third of the rows) reaches its reducer as at most one row per map task,
+and never lands whole in one task. The sorts run in generated code.
 
 ``order`` must be a total order on the rows that matter: ties are broken by
-the raw column values, so repeated identical lines are interchangeable.
+the raw column values, so only identical rows can tie, and they are
+interchangeable.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KEY = "_dedup_key"
+RANK = "_dedup_rank"
 
 
-def _pick(df: DataFrame, key: Column, order: Sequence[Column], agg) -> DataFrame:
-    columns = df.columns
-    return (
-        df.withColumn(KEY, key)
-        .groupBy(KEY)
-        .agg(agg(F.struct(*[F.col(c) for c in columns]), F.struct(*order)).alias("_row"))
-        .select("_row.*")
-    )
+def _pick(df: DataFrame, key: Column, order: Sequence[Column]) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(*order)
+    return df.withColumn(RANK, F.row_number().over(w)).where(F.col(RANK) == 1).drop(RANK)
 
 
 def first_per_key(df: DataFrame, key: Column, order: Sequence[Column]) -> DataFrame:
-    """The smallest row by ``order`` for each value of ``key`` (NULL keys form one group)."""
-    return _pick(df, key, order, F.min_by)
+    """The smallest row by ``order`` (NULL first) for each value of ``key``; NULL keys form one group."""
+    return _pick(df, key, [c.asc_nulls_first() for c in order])
 
 
 def last_per_key(df: DataFrame, key: Column, order: Sequence[Column]) -> DataFrame:
-    """The largest row by ``order`` for each value of ``key`` (NULL keys form one group)."""
-    return _pick(df, key, order, F.max_by)
+    """The largest row by ``order`` (NULL first) for each value of ``key``; NULL keys form one group."""
+    return _pick(df, key, [c.desc_nulls_last() for c in order])
+
+
+def upsert_latest(target: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The target table after applying ``changes``: per key, the row largest by ``order`` wins.
+
+    Both sides carry the ``order`` columns, so a replayed or late change that
+    sorts before the stored row loses, and applying the same changes twice
+    gives the same table. No history is kept and nothing is deleted.
+    """
+    merged = target.unionByName(changes)
+    return last_per_key(merged, F.col(key), [F.col(c) for c in order])

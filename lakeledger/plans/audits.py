@@ -155,9 +155,7 @@ def padded_key_mismatches(m: BankModel) -> DataFrame:
 
 def judged_deliveries(m: BankModel, feed: str) -> DataFrame:
     """Every landed row of a feed, cleaned and judged on its own against the clean parents."""
-    spec = FEEDS[feed]
-    rows = clean_columns(m.landed(feed).withColumn("_order", _order_struct(feed)), spec)
-    return m.judge(feed, rows)
+    return m.deliveries(feed)
 
 
 def blocked_corrections(m: BankModel) -> DataFrame:
@@ -219,9 +217,7 @@ def transaction_corrections(m: BankModel) -> DataFrame:
 
 def customer_latest_rows(m: BankModel) -> DataFrame:
     """Last valid delivery per customer in file order (file name kept for reporting)."""
-    spec = FEEDS["customers"]
-    valid = judged_deliveries(m, "customers").where(F.col(VERDICT))
-    return last_per_key(valid, F.col(spec.key), [F.col("_order")]).drop("_order")
+    return m.latest_customers()
 
 
 def customer_latest_upsert(m: BankModel) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.types import StringType
 
 from lakeledger.functions.parse import utc_instant
 from lakeledger.functions.text import apply_style
-from lakeledger.operators.dedup import first_per_key
+from lakeledger.operators.dedup import first_per_key, last_per_key
 from lakeledger.operators.lookup import flag_reference
 from lakeledger.operators.quality import REASON, VERDICT, evaluate_rules
 from lakeledger.plans import gold, kpis
@@ -73,7 +73,11 @@ class BankModel:
     ``account_feed``, ``txn_feed``, ``feed_files``, ``group_members``) to
     DataFrames; ``from_folder`` reads them as ``<folder>/<name>.parquet``.
     ``clock`` is the job's "now" (UTC). ``finite_amounts`` makes the amount
-    rule also reject NaN and infinite amounts.
+    rule also reject NaN and infinite amounts. ``null_verdict="unknown"``
+    keeps rule results that are NULL as unknown, so such rows reach neither
+    the clean nor the quarantine table (plain three-valued logic); the
+    default fails them. ``keep_customers="latest"`` makes the customer table
+    hold each customer's last valid delivery instead of its first row.
     """
 
     def __init__(
@@ -82,12 +86,18 @@ class BankModel:
         tables: dict[str, DataFrame],
         clock: datetime | None = None,
         finite_amounts: bool = False,
+        null_verdict: str = "fail",
+        keep_customers: str = "first",
     ):
+        if keep_customers not in ("first", "latest"):
+            raise ValueError("keep_customers must be 'first' or 'latest'")
         self.spark = spark
         self.tables = tables
         self.clock = as_utc(clock)
         self.clock_date = self.clock.date()
         self.finite_amounts = finite_amounts
+        self.null_verdict = null_verdict
+        self.keep_customers = keep_customers
         self._staged: dict[str, DataFrame] = {}
 
     @classmethod
@@ -108,7 +118,10 @@ class BankModel:
         return cls(spark, tables, **kwargs)
 
     def variant(self, **kwargs) -> "BankModel":
-        args = {"clock": self.clock, "finite_amounts": self.finite_amounts, **kwargs}
+        args = {
+            "clock": self.clock, "finite_amounts": self.finite_amounts,
+            "null_verdict": self.null_verdict, "keep_customers": self.keep_customers, **kwargs,
+        }
         return BankModel(self.spark, self.tables, **args)
 
     # ---- inputs -------------------------------------------------------------------
@@ -151,16 +164,30 @@ class BankModel:
         return rules_for(feed, self.clock_date, self.finite_amounts)
 
     def judge(self, feed: str, rows: DataFrame, parents: dict[str, DataFrame] | None = None,
-              null_verdict: str = "fail") -> DataFrame:
+              null_verdict: str | None = None) -> DataFrame:
         """Reference checks, rule flags, verdict and reason for cleaned rows."""
-        return evaluate_rules(self.with_references(feed, rows, parents), self.rules(feed), null_verdict)
+        verdict = null_verdict or self.null_verdict
+        return evaluate_rules(self.with_references(feed, rows, parents), self.rules(feed), verdict)
 
     def staged(self, feed: str) -> DataFrame:
         if feed not in self._staged:
             self._staged[feed] = self.judge(feed, self.survivors(feed))
         return self._staged[feed]
 
+    def deliveries(self, feed: str) -> DataFrame:
+        """Every landed row, cleaned and judged on its own, with its landing order in ``_order``."""
+        spec = FEEDS[feed]
+        rows = self.landed(feed).withColumn("_order", F.struct(*file_order(spec)))
+        return self.judge(feed, clean_columns(rows, spec))
+
+    def latest_customers(self) -> DataFrame:
+        """Each customer's last valid delivery in landing order (an upsert of all deliveries)."""
+        valid = self.deliveries("customers").where(F.col(VERDICT))
+        return last_per_key(valid, F.col("customer_id"), [F.col("_order")]).drop("_order")
+
     def clean(self, feed: str) -> DataFrame:
+        if feed == "customers" and self.keep_customers == "latest":
+            return self.latest_customers().select(*FEEDS[feed].clean_columns)
         return self.clean_of(feed, self.staged(feed))
 
     @staticmethod

@@ -58,7 +58,8 @@ def release(quarantine: DataFrame, clean: DataFrame, decisions: DataFrame, feed:
             *[F.col(f"corrected_row.{c}").alias(c) for c in cols]
         )
         released = approved.unionByName(corrected)
-    return released.join(clean.select(spec.key), released[spec.key].eqNullSafe(clean[spec.key]), "left_anti")
+    known = clean.select(F.col(spec.key).alias("_clean_key"))
+    return released.join(known, F.col(spec.key).eqNullSafe(F.col("_clean_key")), "left_anti")
 
 
 def quarantine_review_release(m: BankModel) -> DataFrame:
@@ -69,12 +70,13 @@ def quarantine_review_release(m: BankModel) -> DataFrame:
         decisions = corrections_from_deliveries(m, feed)
         rows = release(m.quarantine(feed), m.clean(feed), decisions, feed)
         manifest = decisions.select(
-            "record_id", "decision", "quarantine_reason", F.col("corrected_row.file_name").alias("released_from_file")
+            F.col("record_id").alias("_record_id"), "decision", "quarantine_reason",
+            F.col("corrected_row.file_name").alias("released_from_file"),
         )
         frames.append(
-            manifest.join(rows, manifest["record_id"] == rows[spec.key]).select(
+            manifest.join(rows, F.col("_record_id") == F.col(spec.key)).withColumnRenamed("_record_id", "record_id").select(
                 F.lit(feed).alias("feed"), "record_id", "decision", "quarantine_reason", "released_from_file",
-                F.to_json(F.struct(*[rows[c] for c in spec.clean_columns])).alias("released_row"),
+                F.to_json(F.struct(*[F.col(c) for c in spec.clean_columns])).alias("released_row"),
             )
         )
     return reduce(lambda a, b: a.unionByName(b), frames)

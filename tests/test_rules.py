@@ -183,3 +183,33 @@ def test_review_release_of_corrected_key(spark):
     approve = spark.createDataFrame([("C2", "approve")], "record_id string, decision string")
     approved = review.release(m.quarantine("customers"), m.clean("customers"), approve, "customers").collect()
     assert [(r.customer_id, r.email) for r in approved] == [("C2", "broken")]
+
+
+def test_three_valued_verdict_drops_unknown_rows(spark):
+    m = model(spark, accounts=rows("accounts", {"account_id": "A1"}, {"account_id": "A2", "account_type": None}),
+              null_verdict="unknown")
+    assert [r.account_id for r in m.clean("accounts").collect()] == ["A1"]
+    assert m.quarantine("accounts").count() == 0
+
+
+def test_latest_customer_table_takes_updates(spark):
+    later = datetime(2024, 2, 1)
+    recs = rows(
+        "customers",
+        {"customer_id": "C1"},
+        {"customer_id": "C1", "email": "new@example.com", "file_name": "customers_2.csv", "file_modified_at": later},
+        {"customer_id": "C1", "email": "broken", "file_name": "customers_3.csv", "file_modified_at": later},
+    )
+    latest = model(spark, customers=recs, keep_customers="latest")
+    assert [r.email for r in latest.clean("customers").collect()] == ["new@example.com"]
+    assert latest.clean("accounts").count() == 1
+
+
+def test_upsert_is_idempotent_and_late_changes_lose(spark):
+    from lakeledger.operators.dedup import upsert_latest
+
+    target = spark.createDataFrame([("K", 2, "new")], "k string, seq int, v string")
+    late = spark.createDataFrame([("K", 1, "old"), ("J", 1, "j")], "k string, seq int, v string")
+    once = upsert_latest(target, late, "k", ["seq"])
+    twice = upsert_latest(once, late, "k", ["seq"])
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == [("J", 1, "j"), ("K", 2, "new")]
