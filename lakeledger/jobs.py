@@ -329,3 +329,16 @@ def quarantine_review_release(spark: SparkSession, folder: str) -> DataFrame:
     from lakeledger.plans import review
 
     return review.quarantine_review_release(_model(spark, folder))
+
+
+# ---- further reports ------------------------------------------------------------------------
+def monthly_account_net_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_account_net_flow(_model(spark, folder))
+
+
+def kyc_level_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.kyc_level_mix(_model(spark, folder))
+
+
+def quarantine_by_landing_month(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.quarantine_by_landing_month(_model(spark, folder))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeledger.operators.aggregates import bucket_sums, side_by_side
 from lakeledger.plans.kpis import flow_buckets
+from lakeledger.plans.specs import INFLOW_TYPES, OUTFLOW_TYPES
 from lakeledger.plans.model import PARENT, BankModel
 
 
@@ -301,3 +302,27 @@ def customer_dim_for_reader(m: BankModel, reader: str, group: str = "DATA ENGINE
     members = m.group_members.where((F.col("user_name") == reader) & (F.col("group_name") == group))
     privileged = members.limit(1).count() > 0
     return m.dim_customer(privileged)
+
+
+def monthly_account_net_flow(m: BankModel) -> DataFrame:
+    """Per account and calendar month, completed money in and out and the net of the two."""
+    t = F.col("transaction_type")
+    a = F.col("amount")
+    flows = m.fact().where(_success()).groupBy("account_id", "transaction_year", "transaction_month").agg(
+        F.count(F.lit(1)).alias("successful_rows"),
+        F.sum(F.when(t.isin(*INFLOW_TYPES), a).otherwise(F.lit(0.0))).alias("total_inflow"),
+        F.sum(F.when(t.isin(*OUTFLOW_TYPES), a).otherwise(F.lit(0.0))).alias("total_outflow"),
+    )
+    return flows.withColumn("net_flow", F.col("total_inflow") - F.col("total_outflow"))
+
+
+def kyc_level_mix(m: BankModel) -> DataFrame:
+    """Clean customers per KYC level (trimmed, upper-cased; NULL when no file carried it), with account holders."""
+    level = F.upper(F.trim(F.col("kyc_level")))
+    holders = m.clean("accounts").select(F.col("customer_id").alias("_holder")).distinct()
+    customers = m.clean("customers").withColumn("kyc", level)
+    joined = customers.join(holders, F.col("customer_id") == F.col("_holder"), "left")
+    return joined.groupBy(F.col("kyc").alias("kyc_level")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("_holder").alias("account_holders"),
+    )

@@ -334,3 +334,20 @@ def header_drift_files(m: BankModel) -> DataFrame:
         F.array_join(missing, ",").alias("missing_columns"),
         (shared_file != shared_base).alias("reordered"),
     )
+
+
+def quarantine_by_landing_month(m: BankModel) -> DataFrame:
+    """Quarantined rows per feed, month the file landed (UTC) and reason: the data-quality trend."""
+    frames = []
+    for f in FEED_ORDER:
+        q = m.staged(f).where(~F.col(VERDICT))
+        landed = utc_instant(F.col("file_modified_at"), q.schema["file_modified_at"].dataType)
+        frames.append(
+            q.groupBy(
+                F.lit(f).alias("feed"),
+                F.year(landed).alias("landing_year"),
+                F.month(landed).alias("landing_month"),
+                F.col(REASON).alias("quarantine_reason"),
+            ).agg(F.count(F.lit(1)).alias("rows"))
+        )
+    return _union(frames)

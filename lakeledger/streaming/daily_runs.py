@@ -50,6 +50,7 @@ LAST_DAILY_RUN = datetime(2025, 12, 31, 10, 8, 35, tzinfo=timezone.utc)
 FINAL_RUN = datetime(2026, 1, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 JUDGED_AT = "judged_at"
+KEY = "_key"
 DAY = 86_400
 
 
@@ -144,12 +145,22 @@ class DailyRuns:
         return feed == "transactions" and bool(self.stopped)
 
     def _validate(self, feed: str) -> None:
-        source = (
-            self.spark.readStream.schema(bronze_schema(feed))
-            .parquet(self.store.path("bronze", bronze.bronze_name(feed)))
+        """One checkpointed trigger of the feed's stream: new keys first, then judge and route them.
+
+        ``dropDuplicates`` on the cleaned key keeps the dedup state in the
+        streaming state store, so a run touches only the state of its own keys
+        (use the RocksDB state store provider for large key sets) instead of
+        joining against every key ever judged.
+        """
+        spec = FEEDS[feed]
+        bronze_path = self.store.path("bronze", bronze.bronze_name(feed))
+        source = self.spark.readStream.schema(bronze_schema(feed)).parquet(bronze_path)
+        new_keys = (
+            source.select(clean_key(spec).alias(KEY), F.col(BATCH).cast("long").alias(BATCH))
+            .dropDuplicates([KEY])
         )
         query = (
-            source.writeStream.foreachBatch(lambda batch, batch_id: self._judge_batch(feed, batch, batch_id))
+            new_keys.writeStream.foreachBatch(lambda keys, batch_id: self._judge_batch(feed, keys, batch_id))
             .option("checkpointLocation", os.path.join(self.checkpoints, f"silver_{feed}"))
             .trigger(availableNow=True)
             .start()
@@ -188,21 +199,27 @@ class DailyRuns:
                 parents[p] = self.model.clean(p).limit(0)
         return parents
 
-    def _judge_batch(self, feed: str, batch: DataFrame, batch_id: int) -> None:
+    def _judge_batch(self, feed: str, keys: DataFrame, batch_id: int) -> None:
+        """Judge the rows of keys first seen in this micro-batch and write both tables."""
         spec = FEEDS[feed]
-        rows = bronze_as_landed(batch.drop(BATCH))
-        survivors = clean_columns(first_per_key(rows, clean_key(spec), file_order(spec)), spec)
-        earlier = self.verdicts(feed, before_batch=batch_id)
-        if earlier is not None:
-            seen = earlier.select(F.col(spec.key).alias("_seen"))
-            survivors = survivors.join(seen, F.col(spec.key).eqNullSafe(F.col("_seen")), "left_anti")
+        first_batch = keys.agg(F.min(BATCH)).first()[0]
+        if first_batch is None:
+            return
+        bronze_rows = self.store.read_batches("bronze", bronze.bronze_name(feed)).where(
+            F.col(BATCH).cast("long") >= F.lit(first_batch)
+        )
+        rows = bronze_as_landed(bronze_rows.drop(BATCH)).withColumn(KEY, clean_key(spec))
+        fresh = rows.join(keys.select(F.col(KEY).alias("_new")), F.col(KEY).eqNullSafe(F.col("_new")), "left_semi")
+        survivors = clean_columns(first_per_key(fresh.drop(KEY), clean_key(spec), file_order(spec)), spec)
         judged = self.model.judge(feed, survivors, self._parents(feed)).withColumn(
             JUDGED_AT, F.lit(self.run_time).cast("timestamp")
         )
         name = f"_verdicts_{feed}"
         self.store.write_batch(judged, "silver", name, batch_id)
+        self._written.add(("silver", name))
         stored = self.store.read_batch("silver", name, batch_id)
         self.store.write_batch(self.model.clean_of(feed, stored), "silver", f"silver_{feed}", batch_id)
+        self._written.add(("silver", f"silver_{feed}"))
         if feed == "transactions" and self.run_time in self.stop_after_clean and self.run_time not in self.stopped:
             raise RuntimeError(f"run {self.run_time} stopped between the clean and quarantine writes")
         self.store.write_batch(self.model.quarantine_of(feed, stored), "silver", f"silver_{feed}_quarantine", batch_id)
