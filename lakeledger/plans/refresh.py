@@ -42,6 +42,31 @@ DATASETS = (
 )
 
 
+# What each published table holds, stored as the table's comment.
+COMMENTS = {
+    "bronze_customers": "Every landed customer CSV line once, unchanged, with file lineage",
+    "bronze_branches": "Every landed branch CSV line once, unchanged, with file lineage",
+    "bronze_accounts": "Every landed account CSV line once, unchanged, with file lineage",
+    "bronze_transactions": "Every landed transaction CSV line once, unchanged, with file lineage",
+    "silver_customers": "Clean customers, first delivery per customer_id",
+    "silver_customers_quarantine": "Rejected customers with rule flags and first failing reason, for manual review",
+    "silver_branches": "Clean branches, first delivery per branch_id",
+    "silver_branches_quarantine": "Rejected branches with rule flags and first failing reason, for manual review",
+    "silver_accounts": "Clean accounts whose customer and branch are clean, first delivery per account_id",
+    "silver_accounts_quarantine": "Rejected accounts with rule flags and first failing reason, for manual review",
+    "silver_transactions": "Clean transactions whose account is clean, first delivery per transaction_id",
+    "silver_transactions_quarantine": "Rejected transactions with rule flags and first failing reason, for manual review",
+    "gold_dim_customer": "Customer dimension with full name and masked email and phone",
+    "gold_dim_branch": "Branch dimension with days since opening",
+    "gold_dim_account": "Account dimension with active flag and account age in days",
+    "gold_fact_transactions": "Clean transactions with account keys, calendar parts and success indicators, by transaction_date",
+    "kpi_total_transaction_value": "Total, mean, largest and smallest successful transaction amount",
+    "kpi_total_transaction_count": "Number of successful transactions with a transaction id",
+    "kpi_account_outflow_inflow": "Per account, money in, out and transferred over all statuses",
+    "kpi_transaction_by_month": "Per month number, transaction count and amount measures over all years and statuses",
+}
+
+
 def bronze_as_landed(df: DataFrame) -> DataFrame:
     """Bronze rows in the landed-line form the silver steps read."""
     return df.drop("file_path", "ingestion_date").withColumnRenamed("update_date", "file_modified_at")
@@ -120,5 +145,5 @@ def run(spark: SparkSession, folder: str, store: TableStore | None = None, clock
     store.overwrite(kpis.account_outflow_inflow(fact), "gold", "kpi_account_outflow_inflow")
     store.overwrite(kpis.transaction_by_month(fact), "gold", "kpi_transaction_by_month")
     for layer, name in DATASETS:
-        store.register(layer, name)
+        store.register(layer, name, COMMENTS[name])
     return dataset_sizes(store)

@@ -79,13 +79,22 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(os.path.join(self.path(layer, name), f"{BATCH}={batch_id}"))
 
-    def register(self, layer: str, name: str) -> None:
-        """Expose a stored table in its layer's database."""
+    def register(self, layer: str, name: str, comment: str | None = None) -> None:
+        """Expose a stored table in its layer's database (an external table over its folder).
+
+        An existing external entry of the same name is re-pointed at this
+        store; dropping an external table removes only its catalog entry.
+        A managed table of that name is left alone.
+        """
         full = f"`{self.database(layer)}`.`{name}`"
-        if not self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
-            self.spark.catalog.createTable(full, path=self.path(layer, name), source="parquet")
+        qualified = f"{self.database(layer)}.{name}"
+        if self.spark.catalog.tableExists(qualified):
+            if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+                return
+            self.spark.sql(f"DROP TABLE {full}")
+        kwargs = {"description": comment} if comment else {}
+        self.spark.catalog.createTable(full, path=self.path(layer, name), source="parquet", **kwargs)
         try:
             self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
         except AnalysisException:
             pass
-        self.spark.catalog.refreshTable(full)

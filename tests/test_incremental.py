@@ -92,3 +92,18 @@ def test_refresh_twice_changes_nothing(spark, folder):
     assert first == second
     assert sorted(os.listdir(store.path("gold", "gold_fact_transactions"))) == fact_files
     assert spark.catalog.databaseExists("bronze") and spark.catalog.databaseExists("gold")
+    kpi = spark.sql("SELECT * FROM gold.kpi_total_transaction_value").collect()
+    assert len(kpi) == 1
+    reasons = spark.sql(
+        "SELECT quarantine_reason, count(*) AS n FROM silver.silver_transactions_quarantine GROUP BY quarantine_reason"
+    ).collect()
+    assert sum(r.n for r in reasons) == first["silver_transactions_quarantine"]
+    days = spark.sql("SELECT count(DISTINCT transaction_date) FROM gold.gold_fact_transactions").first()[0]
+    assert days > 1
+
+
+def test_layers_per_environment(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), prefix="dev_")
+    store.create_layers()
+    store.create_layers()
+    assert all(spark.catalog.databaseExists(f"dev_{layer}") for layer in ("bronze", "silver", "gold"))
