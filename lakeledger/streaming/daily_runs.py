@@ -248,7 +248,9 @@ class DailyRuns:
         return v.select(spec.key, outcome.alias("outcome"), REASON, JUDGED_AT)
 
     def fact(self) -> DataFrame:
-        return self.spark.read.parquet(self.store.path("gold", "gold_fact_transactions"))
+        """The appended fact, columns in their published order (the partition column is read last)."""
+        stored = self.spark.read.parquet(self.store.path("gold", "gold_fact_transactions"))
+        return stored.select(*gold.FACT_COLUMNS)
 
     def final_tables(self, feed: str) -> DataFrame:
         """Key, outcome and reason from the union of the final clean and quarantine tables."""
