@@ -35,6 +35,13 @@ def utc_instant(c: Column, data_type=None) -> Column:
     return c.cast("timestamp")
 
 
+def utc_wallclock(c: Column, data_type=None) -> Column:
+    """The UTC wall clock of a timestamp as ``timestamp_ntz``, for calendar parts in UTC."""
+    if isinstance(data_type, TimestampNTZType):
+        return c
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
+
+
 def utc_hour(ts: Column) -> Column:
     """Hour of day 0-23 of an instant in UTC, independent of the session time zone."""
     return F.pmod(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)), F.lit(24)).cast("int")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeledger.functions.parse import strict_date, utc_instant
+from lakeledger.functions.parse import strict_date, utc_instant, utc_wallclock
 from lakeledger.functions.text import split_header
 from lakeledger.operators.aggregates import side_by_side
 from lakeledger.operators.dedup import last_per_key
@@ -270,7 +270,7 @@ def exact_duplicate_rows(m: BankModel) -> DataFrame:
 def late_arriving_transactions(m: BankModel, min_delay_days: int = 2) -> DataFrame:
     t = m.landed("transactions")
     tdate = strict_date(F.trim(F.col("transaction_date")))
-    landing = F.to_date(utc_instant(F.col("file_modified_at"), t.schema["file_modified_at"].dataType))
+    landing = F.to_date(utc_wallclock(F.col("file_modified_at"), t.schema["file_modified_at"].dataType))
     out = t.select(
         F.trim(F.col("transaction_id")).alias("transaction_id"),
         F.trim(F.col("account_id")).alias("account_id"),
@@ -341,7 +341,7 @@ def quarantine_by_landing_month(m: BankModel) -> DataFrame:
     frames = []
     for f in FEED_ORDER:
         q = m.staged(f).where(~F.col(VERDICT))
-        landed = utc_instant(F.col("file_modified_at"), q.schema["file_modified_at"].dataType)
+        landed = utc_wallclock(F.col("file_modified_at"), q.schema["file_modified_at"].dataType)
         frames.append(
             q.groupBy(
                 F.lit(f).alias("feed"),

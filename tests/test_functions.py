@@ -49,3 +49,15 @@ def test_utc_hour_ignores_session_zone(spark):
         assert df.select(utc_hour(utc_timestamp(F.col("s")))).first()[0] == 23
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_utc_wallclock_of_instant_ignores_session_zone(spark):
+    from lakeledger.functions.parse import utc_wallclock
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-01-05T01:30:00+00:00",)], "s string").select(utc_timestamp(F.col("s")).alias("t"))
+        got = df.select(F.to_date(utc_wallclock(F.col("t"), df.schema["t"].dataType))).first()[0]
+        assert got == date(2024, 1, 5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
