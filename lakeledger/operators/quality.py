@@ -31,10 +31,6 @@ class Rule:
     message: str
 
 
-def rule_checks(rules: Sequence[Rule]) -> dict[str, Column]:
-    return {r.flag: r.check for r in rules}
-
-
 def evaluate_rules(df: DataFrame, rules: Sequence[Rule], null_verdict: str = "fail") -> DataFrame:
     """Add the rule flags, the verdict and the first failing rule's message."""
     if null_verdict not in ("fail", "unknown"):

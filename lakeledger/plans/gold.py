@@ -81,13 +81,3 @@ def fact_transactions(transactions: DataFrame, parent_prefix: str = "_parent_")
         F.when(status == F.lit("Failed"), 1).otherwise(0).alias("is_failed"),
         F.current_timestamp().alias("fact_loaded_at"),
     )
-
-
-def join_account_keys(clean_transactions: DataFrame, accounts: DataFrame, parent_prefix: str = "_parent_") -> DataFrame:
-    """Attach the account's customer, branch and type to transactions (unmatched: NULL)."""
-    right = accounts.select(
-        F.col("account_id").alias(f"{parent_prefix}account_id"),
-        *[F.col(c).alias(f"{parent_prefix}{c}") for c in ("customer_id", "branch_id", "account_type")],
-    )
-    joined = clean_transactions.join(right, F.col("account_id") == F.col(f"{parent_prefix}account_id"), "left")
-    return joined.drop(f"{parent_prefix}account_id")

@@ -77,3 +77,18 @@ def test_approximate_reports_within_bounds(m):
             assert lo - 0.01 * n <= target + 0.01 * n and hi >= target - 0.01 * n
     top = analytics.approx_top_merchants(m).collect()
     assert len(top) <= 20 and [r.approx_count for r in top] == sorted((r.approx_count for r in top), reverse=True)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from lakeledger import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    names = ("hourly_weekday_profile", "late_arriving_transactions", "quarantine_by_landing_month", "silver_transactions")
+    utc = {n: sorted(map(tuple, getattr(jobs, n)(spark, folder).collect()), key=str) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for n in names:
+            rows = getattr(jobs, n)(spark, folder).collect()
+            assert sorted(map(tuple, rows), key=str) == utc[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

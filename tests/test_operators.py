@@ -51,3 +51,12 @@ def test_aggregates_empty_and_buckets(spark):
     assert sums["a"].i == 1.0 and sums["a"].o == 2.0 and sums["b"].o == 0.0 and sums["b"].i != sums["b"].i
     both = side_by_side(spark.range(3).agg(F.count("*").alias("n")), spark.range(2).agg(F.sum("id").alias("s"))).first()
     assert both.n == 3 and both.s == 1
+
+
+def test_enrich_keeps_unmatched_facts(spark):
+    from lakeledger.operators import enrich
+
+    facts = spark.createDataFrame([("t1", "a1"), ("t2", "a9")], "tid string, account_id string")
+    dim = spark.createDataFrame([("a1", "c1", "Savings")], "account_id string, customer_id string, account_type string")
+    got = {r.tid: (r.customer_id, r.account_type) for r in enrich(facts, dim, "account_id", ["customer_id", "account_type"]).collect()}
+    assert got == {"t1": ("c1", "Savings"), "t2": (None, None)}
