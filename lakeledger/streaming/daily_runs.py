@@ -180,6 +180,19 @@ class DailyRuns:
             self._written.add((layer, name))
         return (layer, name) in self._written
 
+    @staticmethod
+    def _referenced(parent: str, table: DataFrame, children: DataFrame) -> DataFrame:
+        """Only the parent rows a batch can match: a semi-join on the batch's foreign keys.
+
+        A day's batch references few parents compared with the whole parent
+        table; with adaptive execution the batch's key set is broadcast when it
+        is measured small, so the parent table is filtered as it is scanned
+        instead of being shuffled whole every run.
+        """
+        key = FEEDS[parent].key
+        wanted = children.select(F.col(key).alias("_wanted")).where(F.col("_wanted").isNotNull()).distinct()
+        return table.join(wanted, F.col(key) == F.col("_wanted"), "left_semi")
+
     def verdicts(self, feed: str, before_batch: int | None = None) -> DataFrame | None:
         name = f"_verdicts_{feed}"
         if not self._exists("silver", name):
@@ -211,7 +224,8 @@ class DailyRuns:
         rows = bronze_as_landed(bronze_rows.drop(BATCH)).withColumn(KEY, clean_key(spec))
         fresh = rows.join(keys.select(F.col(KEY).alias("_new")), F.col(KEY).eqNullSafe(F.col("_new")), "left_semi")
         survivors = clean_columns(first_per_key(fresh.drop(KEY), clean_key(spec), file_order(spec)), spec)
-        judged = self.model.judge(feed, survivors, self._parents(feed)).withColumn(
+        parents = {p: self._referenced(p, table, survivors) for p, table in self._parents(feed).items()}
+        judged = self.model.judge(feed, survivors, parents).withColumn(
             JUDGED_AT, F.lit(self.run_time).cast("timestamp")
         )
         name = f"_verdicts_{feed}"
