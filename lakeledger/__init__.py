@@ -12,6 +12,6 @@ The package is organised the way a Spark job is written:
 * ``streaming``  the incremental daily runs on Structured Streaming.
 """
 
-from lakeledger.session import DEFAULT_CLOCK, workspace
+from lakeledger.session import DEFAULT_CLOCK, configure, workspace
 
-__all__ = ["DEFAULT_CLOCK", "workspace"]
+__all__ = ["DEFAULT_CLOCK", "configure", "workspace"]

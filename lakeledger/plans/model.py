@@ -18,7 +18,6 @@ them even when the plan is recomputed after an executor is lost.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -247,7 +246,3 @@ class BankModel:
 
     def kpi_transaction_by_month(self) -> DataFrame:
         return kpis.transaction_by_month(self.fact())
-
-    @cached_property
-    def feeds(self) -> tuple[str, ...]:
-        return tuple(FEEDS)

@@ -13,17 +13,30 @@ from pyspark.sql import SparkSession
 DEFAULT_CLOCK = datetime(2026, 1, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 # Settings the jobs are designed for: adaptive execution re-plans joins from
-# runtime sizes (so broadcasts happen only when a side is measured small) and
-# splits skewed shuffle partitions, e.g. the settlement account's transactions.
+# runtime sizes (so broadcasts happen only when a side is measured small),
+# coalesces small shuffle partitions and splits skewed ones, e.g. the
+# settlement account's transactions. Results do not depend on the session
+# time zone, so it is not set here.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
 }
 
 
+def configure(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Apply the recommended runtime settings; optionally size the shuffle.
+
+    ``shuffle_partitions`` should be about the shuffled bytes of the largest
+    stage divided by 128-256 MB; adaptive execution coalesces the rest.
+    """
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+
+
 def as_utc(clock: datetime | None) -> datetime:
     """Return ``clock`` as an aware UTC datetime, defaulting to ``DEFAULT_CLOCK``."""
     if clock is None:
