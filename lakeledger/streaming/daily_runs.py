@@ -91,15 +91,17 @@ class DailyRuns:
     """Run-by-run validation of landed feeds into a ``TableStore``.
 
     ``landed`` maps feed names to landed-line DataFrames (one row per CSV
-    line with ``file_name`` and ``file_modified_at``); ``manifest`` lists the
-    landing files with their modification time.
+    line with ``file_name`` and ``file_modified_at``); the run that takes a
+    file follows from the file's own modification time. ``manifest`` gives
+    each landing file's path for the lineage columns.
     """
 
     def __init__(self, spark: SparkSession, landed: dict[str, DataFrame], manifest: DataFrame,
                  store: TableStore, clock: datetime | None = None, stop_after_clean: Iterable[datetime] = ()):
         self.spark = spark
         self.landed = landed
-        self.manifest = manifest.withColumn("_run", run_slot(_instant(manifest, "modified_at")))
+        self.manifest = manifest
+        self.files = self._landing_files(landed)
         self.store = store
         self.model = BankModel.from_tables(spark, landed, manifest, clock=clock)
         self.checkpoints = os.path.join(store.root, "_checkpoints")
@@ -111,9 +113,24 @@ class DailyRuns:
         self.interrupted: list[datetime] = []
 
     # ---- schedule --------------------------------------------------------------------------
+    @staticmethod
+    def _landing_files(landed: dict[str, DataFrame]) -> DataFrame:
+        """Each landing file of each feed with the run that takes it, from the landed rows themselves."""
+        frames = []
+        for feed, df in landed.items():
+            files = df.select("file_name", "file_modified_at").distinct()
+            frames.append(files.select(
+                F.lit(feed).alias("feed"), "file_name",
+                run_slot(_instant(files, "file_modified_at")).alias("_run"),
+            ))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def run_times(self) -> list[datetime]:
         """Runs that take at least one file (a run without new files changes nothing)."""
-        slots = self.manifest.where(F.col("_run").isNotNull()).select(F.unix_seconds("_run").alias("s")).distinct()
+        slots = self.files.where(F.col("_run").isNotNull()).select(F.unix_seconds("_run").alias("s")).distinct()
         return [datetime.fromtimestamp(r.s, tz=timezone.utc) for r in slots.orderBy("s").collect()]
 
     def run_all(self) -> None:
@@ -122,7 +139,7 @@ class DailyRuns:
 
     def run(self, run_time: datetime, index: int) -> None:
         self.run_time, self.run_index = run_time, index
-        files = self.manifest.where(F.col("_run") == F.lit(run_time)).select("feed", "file_name")
+        files = self.files.where(F.col("_run") == F.lit(run_time)).select("feed", "file_name")
         feeds_with_files = {r.feed for r in files.select("feed").distinct().collect()}
         validated = set()
         for feed in FEED_ORDER:
@@ -138,7 +155,7 @@ class DailyRuns:
     def _land(self, feed: str, files: DataFrame) -> None:
         rows = self.landed[feed].join(files, "file_name", "left_semi")
         columns = list(FEEDS[feed].raw_columns)
-        bronze.append_new_files(self.store, feed, rows, self.manifest.drop("_run"), columns, self.run_index)
+        bronze.append_new_files(self.store, feed, rows, self.manifest, columns, self.run_index)
 
     def _pending(self, feed: str) -> bool:
         """A stopped batch of this feed waits to be replayed."""

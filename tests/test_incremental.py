@@ -52,7 +52,7 @@ def test_fact_holds_each_clean_transaction_once(runs):
 
 def test_restart_after_stop_lands_each_key_once(spark, folder, runs):
     times = runs.run_times()
-    with_txns = runs.manifest.where(F.col("feed") == "transactions").select(F.unix_seconds("_run").alias("s")).distinct()
+    with_txns = runs.files.where(F.col("feed") == "transactions").select(F.unix_seconds("_run").alias("s")).distinct()
     txn_runs = sorted(datetime.fromtimestamp(r.s, tz=timezone.utc) for r in with_txns.collect())
     stop = txn_runs[1]
     assert stop in times
