@@ -107,3 +107,22 @@ def test_layers_per_environment(spark):
     store.create_layers()
     store.create_layers()
     assert all(spark.catalog.databaseExists(f"dev_{layer}") for layer in ("bronze", "silver", "gold"))
+
+
+def test_refresh_stopped_midway_and_restarted_gives_same_tables(spark, folder, monkeypatch):
+    from lakeledger.plans import gold
+
+    reference = {r.dataset: r.row_count for r in refresh.run(spark, folder, TableStore(
+        spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))).collect()}
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    original = gold.dim_account
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped after the silver layer")
+
+    monkeypatch.setattr(gold, "dim_account", stop)
+    with pytest.raises(RuntimeError):
+        refresh.run(spark, folder, store)
+    monkeypatch.setattr(gold, "dim_account", original)
+    restarted = {r.dataset: r.row_count for r in refresh.run(spark, folder, store).collect()}
+    assert restarted == reference
