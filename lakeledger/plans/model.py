@@ -146,13 +146,15 @@ class BankModel:
     def with_references(self, feed: str, rows: DataFrame, parents: dict[str, DataFrame] | None = None) -> DataFrame:
         """Add the reference flags of a child feed against clean parents."""
         parents = parents or {}
+
+        def parent(name: str) -> DataFrame:
+            return parents[name] if name in parents else self.clean(name)
+
         if feed == "accounts":
-            customers = parents.get("customers", self.clean("customers"))
-            branches = parents.get("branches", self.clean("branches"))
-            rows = flag_reference(rows, F.col("customer_id"), customers, "customer_id", "is_valid_customer")
-            rows = flag_reference(rows, F.col("branch_id"), branches, "branch_id", "is_valid_branch")
+            rows = flag_reference(rows, F.col("customer_id"), parent("customers"), "customer_id", "is_valid_customer")
+            rows = flag_reference(rows, F.col("branch_id"), parent("branches"), "branch_id", "is_valid_branch")
         elif feed == "transactions":
-            accounts = parents.get("accounts", self.clean("accounts"))
+            accounts = parent("accounts")
             rows = flag_reference(
                 rows, F.col("account_id"), accounts, "account_id", "is_valid_account",
                 carry=ACCOUNT_CARRY, prefix=PARENT,
