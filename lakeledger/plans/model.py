@@ -36,14 +36,26 @@ MANIFEST = "feed_files"
 GROUPS = "group_members"
 LANDED = ("file_name", "file_modified_at")
 PARENT = "_parent_"
+# The last transaction column the rules and the fact read; the fact's dedup
+# order stops there, so fact reports never scan created_at or narration.
+FACT_LAST_COLUMN = "transaction_timestamp"
 # Clean-account columns that the account check brings to each transaction, so
 # the fact and the account-level reports need no second join.
 ACCOUNT_CARRY = ("customer_id", "branch_id", "account_type", "account_status", "opening_date", "closing_date")
 
 
-def file_order(spec: FeedSpec) -> list[Column]:
-    """Landing order of raw rows: file time, file name, then the raw values (NULL first)."""
-    return [F.col("file_modified_at"), F.col("file_name"), *[F.col(c) for c in spec.raw_columns]]
+def file_order(spec: FeedSpec, upto: str | None = None) -> list[Column]:
+    """Landing order of raw rows: file time, file name, then the raw values (NULL first).
+
+    With ``upto``, the raw values after that column are left out of the
+    order. Rows tied on everything up to it are identical in those columns,
+    so a consumer that reads no later column sees the same first row, and
+    Spark does not have to scan the later columns.
+    """
+    raw = list(spec.raw_columns)
+    if upto is not None:
+        raw = raw[: raw.index(upto) + 1]
+    return [F.col("file_modified_at"), F.col("file_name"), *[F.col(c) for c in raw]]
 
 
 def clean_key(spec: FeedSpec) -> Column:
@@ -97,7 +109,7 @@ class BankModel:
         self.finite_amounts = finite_amounts
         self.null_verdict = null_verdict
         self.keep_customers = keep_customers
-        self._staged: dict[str, DataFrame] = {}
+        self._staged: dict[tuple[str, str | None], DataFrame] = {}
 
     @classmethod
     def from_tables(cls, spark: SparkSession, landed: dict[str, DataFrame], manifest: DataFrame,
@@ -137,10 +149,10 @@ class BankModel:
         return self.tables[GROUPS]
 
     # ---- silver -------------------------------------------------------------------
-    def survivors(self, feed: str) -> DataFrame:
+    def survivors(self, feed: str, upto: str | None = None) -> DataFrame:
         """First landed row per cleaned key, cleaned; all NULL keys are one key."""
         spec = FEEDS[feed]
-        first = first_per_key(self.landed(feed), clean_key(spec), file_order(spec))
+        first = first_per_key(self.landed(feed), clean_key(spec), file_order(spec, upto))
         return clean_columns(first, spec)
 
     def with_references(self, feed: str, rows: DataFrame, parents: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -170,10 +182,10 @@ class BankModel:
         verdict = null_verdict or self.null_verdict
         return evaluate_rules(self.with_references(feed, rows, parents), self.rules(feed), verdict)
 
-    def staged(self, feed: str) -> DataFrame:
-        if feed not in self._staged:
-            self._staged[feed] = self.judge(feed, self.survivors(feed))
-        return self._staged[feed]
+    def staged(self, feed: str, upto: str | None = None) -> DataFrame:
+        if (feed, upto) not in self._staged:
+            self._staged[(feed, upto)] = self.judge(feed, self.survivors(feed, upto))
+        return self._staged[(feed, upto)]
 
     def deliveries(self, feed: str) -> DataFrame:
         """Every landed row, cleaned and judged on its own, with its landing order in ``_order``."""
@@ -230,8 +242,12 @@ class BankModel:
         return gold.dim_account(self.clean("accounts"), self.clock_date)
 
     def clean_transactions_with_account(self) -> DataFrame:
-        """Clean transactions with the customer, branch and type of their account."""
-        return self.staged("transactions").where(F.col(VERDICT))
+        """Clean transactions with their account's keys, type, status and dates.
+
+        The same rows as the clean transaction table; ``created_at`` and
+        ``narration`` are not needed downstream and are not read.
+        """
+        return self.staged("transactions", upto=FACT_LAST_COLUMN).where(F.col(VERDICT))
 
     def fact(self) -> DataFrame:
         return gold.fact_transactions(self.clean_transactions_with_account(), PARENT)

@@ -92,3 +92,16 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
             assert sorted(map(tuple, rows), key=str) == utc[n], n
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_fact_reports_do_not_scan_free_text(spark, data_root):
+    import contextlib
+    import io
+
+    from lakeledger import jobs
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.kpi_total_transaction_value(spark, os.path.join(data_root, "sf0.001")).explain()
+    scans = [line for line in out.getvalue().splitlines() if "txn_feed" in line]
+    assert scans and all("narration" not in line for line in scans)
