@@ -61,3 +61,16 @@ def test_utc_wallclock_of_instant_ignores_session_zone(spark):
         assert got == date(2024, 1, 5)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_configure_sets_adaptive_settings(spark):
+    import lakeledger
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        lakeledger.configure(spark, shuffle_partitions=12)
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "12"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
