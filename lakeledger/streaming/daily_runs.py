@@ -107,6 +107,8 @@ class DailyRuns:
         self.checkpoints = os.path.join(store.root, "_checkpoints")
         self.stop_after_clean = {t.astimezone(timezone.utc) for t in stop_after_clean}
         self._written: set[tuple[str, str]] = set()
+        # Bronze batches landed per feed and not yet validated (known while this runner lives).
+        self._unjudged: dict[str, list[int]] = {}
         self.run_time: datetime | None = None
         self.run_index = -1
         self.stopped: list[datetime] = []
@@ -156,6 +158,7 @@ class DailyRuns:
         rows = self.landed[feed].join(files, "file_name", "left_semi")
         columns = list(FEEDS[feed].raw_columns)
         bronze.append_new_files(self.store, feed, rows, self.manifest, columns, self.run_index)
+        self._unjudged.setdefault(feed, []).append(self.run_index)
 
     def _pending(self, feed: str) -> bool:
         """A stopped batch of this feed waits to be replayed."""
@@ -184,6 +187,7 @@ class DailyRuns:
         )
         try:
             query.awaitTermination()
+            self._unjudged.pop(feed, None)
             if feed == "transactions":
                 self.stopped.clear()
         except StreamingQueryException:
@@ -232,7 +236,8 @@ class DailyRuns:
     def _judge_batch(self, feed: str, keys: DataFrame, batch_id: int) -> None:
         """Judge the rows of keys first seen in this micro-batch and write both tables."""
         spec = FEEDS[feed]
-        first_batch = keys.agg(F.min(BATCH)).first()[0]
+        pending = self._unjudged.get(feed)
+        first_batch = min(pending) if pending else keys.agg(F.min(BATCH)).first()[0]
         if first_batch is None:
             return
         bronze_rows = self.store.read_batches("bronze", bronze.bronze_name(feed)).where(
