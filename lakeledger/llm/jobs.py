@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import line_dedup, simhash, substring_dedup
+from lakeledger import session
+from lakeledger.llm import decontamination, line_dedup, mixing, simhash, substring_dedup, warc
 from lakeledger.llm.shared import table
 
 
@@ -24,3 +25,27 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its SimHash and the group of near duplicates it belongs to."""
     return simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, radius=2)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with the item and how much of it they hold."""
+    return decontamination.contaminated(table(spark, folder, "documents"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def alternating_weights(sources: list[str | None]) -> list[int]:
+    """Weights 1, 2, 3, 1, 2, 3 and so on."""
+    return [k % 3 + 1 for k in range(len(sources))]
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its words a mix of all sources takes, repeats included."""
+    mixed = mixing.mix_sources(table(spark, folder, "documents"), alternating_weights, repeats=3)
+    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["words"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC files and report every record as read back."""
+    archives = warc.write_archives(table(spark, folder, "pages"), session.run_folder(spark, "warc"))
+    records = warc.read_archives(archives, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
