@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger import session
-from lakeledger.llm import decontamination, line_dedup, mixing, simhash, substring_dedup, warc
+from lakeledger.llm import decontamination, extraction, line_dedup, mixing, nearest, simhash, substring_dedup, warc
 from lakeledger.llm.shared import table
 
 
@@ -49,3 +49,13 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     archives = warc.write_archives(table(spark, folder, "pages"), session.run_folder(spark, "warc"))
     records = warc.read_archives(archives, payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    return extraction.extract_text(table(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all embeddings."""
+    return nearest.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
