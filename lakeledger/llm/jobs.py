@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger import session
-from lakeledger.llm import decontamination, extraction, line_dedup, mixing, nearest, simhash, substring_dedup, warc
+from lakeledger.llm import decontamination, extraction, line_dedup, mixing, nearest, simhash, substring_dedup, toxicity, warc
 from lakeledger.llm.shared import table
 
 
@@ -59,3 +59,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding among all embeddings."""
     return nearest.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """A model learned from the labels of all but every fifth document."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(toxicity.fold(F.col("doc_id")) != 0)
+    return toxicity.fit(table(spark, folder, "documents"), labels)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how toxic it is, and whether it was kept out of training."""
+    scores = toxicity.score_texts(table(spark, folder, "documents"), toxicity_model(spark, folder))
+    held_out = F.coalesce(toxicity.fold(F.col("doc_id")) == 0, F.lit(False))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
