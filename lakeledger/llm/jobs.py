@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger import session
-from lakeledger.llm import decontamination, extraction, line_dedup, mixing, nearest, simhash, substring_dedup, toxicity, warc
+from lakeledger.llm import decontamination, extraction, line_dedup, mixing, nearest, personal_data, simhash, substring_dedup, toxicity, warc
 from lakeledger.llm.shared import table
 
 
@@ -61,14 +61,30 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     """A model learned from the labels of all but every fifth document."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where(toxicity.fold(F.col("doc_id")) != 0)
-    return toxicity.fit(table(spark, folder, "documents"), labels)
+    return toxicity.fit(docs, labels.where(toxicity.fold(F.col("doc_id")) != 0))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how toxic it is, and whether it was kept out of training."""
-    scores = toxicity.score_texts(table(spark, folder, "documents"), toxicity_model(spark, folder))
+    docs = table(spark, folder, "documents")
+    scores = toxicity.score_texts(docs, toxicity_model(docs, spark.read.parquet(f"{folder}/labels.parquet")))
     held_out = F.coalesce(toxicity.fold(F.col("doc_id")) == 0, F.lit(False))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and places of personal data; the digest covers the exact rules' finds."""
+    docs = table(spark, folder, "documents")
+    found = personal_data.personal_data(docs, personal_data.learn(docs))
+    rules = F.filter("found", lambda s: s["rule"])
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter(rules, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(joined(rules), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))

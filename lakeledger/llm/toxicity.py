@@ -259,16 +259,20 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, most_terms: i
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id`` and toxicity ``score`` (0 to 1) of every text; null and empty texts get the score of a text without terms."""
+    """``docs`` with the toxicity of each ``text`` (0 to 1) in the column ``score``, which replaces one of that name.
+
+    Null and empty texts get the score of a text without terms. Each row is
+    scored by its text alone.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    scorers: list[Scorer] = []  # one for each Python worker
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value)
-        for batch, column in texts(batches):
-            scores = [scorer.score((t or b"").decode("utf-8", "replace")) for t in column]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+    def run(column: pa.Array) -> pa.Array:
+        if not scorers:
+            scorers.append(Scorer(shared.value))
+        return pa.array([scorers[0].score((t or b"").decode("utf-8", "replace")) for t in column.cast(pa.binary()).to_pylist()], pa.float64())
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
+    return docs.withColumn("score", F.arrow_udf(run, "double")("text"))
 
 
 def fold(doc_id: Column, folds: int = 5) -> Column:
