@@ -63,6 +63,7 @@ class Automaton:
         self.sets: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
         self.values: list[tuple[float, float, float]] = []  # weight of an exact term, of a misspelled one, of a stem
+        self.dead = self._state({})
         self.start = self._state({0: 0})
 
     def _state(self, reached: dict[int, int]) -> int:
@@ -105,12 +106,14 @@ class Automaton:
     def match(self, word: str) -> tuple[float, bool]:
         """The weight of the term that the word is, or 0, and whether it is misspelled."""
         state, stem = self.start, 0.0
+        steps, values = self.steps, self.values
         for c in word:
-            to = self.steps[state].get(c)
+            to = steps[state].get(c)
             state = self._step(state, c) if to is None else to
-            if not self.sets[state]:
+            if state == self.dead:
                 return stem, False
-            stem = max(stem, self.values[state][2])
+            if values[state][2] > stem:
+                stem = values[state][2]
         exact, close, _ = self.values[state]
         exact = max(exact, stem)
         return (exact, False) if exact else (close if word not in self.known else 0.0, bool(close))
@@ -132,21 +135,25 @@ class Scorer:
     def __init__(self, model: Model, memory: int = 500_000):
         self.model, self.memory = model, memory
         self.automaton = Automaton(model.terms, model.stems, model.known)
-        self.seen: dict[str, tuple[float, bool]] = {}
+        self.harmless: set[str] = set()
+        self.harmful: dict[str, tuple[float, bool]] = {}
 
     def sums(self, text: str | None) -> list[float]:
         """The features of a text, in the order of ``_PRIOR``."""
         text = (text or "").lower()
         found = _WORD.findall(text)
-        seen, match, hits = self.seen, self.automaton.match, []
-        if len(seen) > self.memory:
-            seen.clear()
-        for k, word in enumerate(found):
-            hit = seen.get(word)
-            if hit is None:
-                hit = seen[word] = match(word)
-            if hit[0]:
-                hits.append((k, *hit))
+        if len(self.harmless) > self.memory:
+            self.harmless.clear()
+        distinct = set(found)
+        for word in distinct - self.harmless:
+            if word not in self.harmful:
+                hit = self.automaton.match(word)
+                if hit[0]:
+                    self.harmful[word] = hit
+                else:
+                    self.harmless.add(word)
+        terms = self.harmful if not self.harmful.keys().isdisjoint(distinct) else {}
+        hits = [(k, *terms[word]) for k, word in enumerate(found) if word in terms] if terms else []
         direct = quoted = misspelled = addressed = 0.0
         if hits:
             spans = [m.span() for m in _WORD.finditer(text)]
