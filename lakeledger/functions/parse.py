@@ -31,7 +31,9 @@ def utc_timestamp(c: Column) -> Column:
 def utc_instant(c: Column, data_type=None) -> Column:
     """A wall-clock UTC timestamp without zone as an instant (``timestamp``)."""
     if isinstance(data_type, TimestampNTZType):
-        return F.convert_timezone(F.lit("UTC"), F.current_timezone(), c).cast("timestamp")
+        # Counted from its parts: a cast would take the session zone, where an hour may repeat or be missing.
+        seconds = F.unix_date(c.cast("date")).cast("long") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+        return F.timestamp_micros(seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long"))
     return c.cast("timestamp")
 
 
@@ -39,7 +41,10 @@ def utc_wallclock(c: Column, data_type=None) -> Column:
     """The UTC wall clock of a timestamp as ``timestamp_ntz``, for calendar parts in UTC."""
     if isinstance(data_type, TimestampNTZType):
         return c
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
+    micros = F.unix_micros(c.cast("timestamp"))
+    seconds = (F.pmod(micros, F.lit(86_400_000_000)).cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
+    days = F.floor(micros / 86_400_000_000).cast("int")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(days=days, secs=seconds)
 
 
 def utc_hour(ts: Column) -> Column:

@@ -246,10 +246,10 @@ def _land(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     import os
 
     from lakeledger.plans import bronze
-    from lakeledger.session import run_folder
+    from lakeledger.session import store_folder
     from lakeledger.sources.tables import TableStore
 
-    store = TableStore(spark, run_folder(spark, f"bronze-{feed}"))
+    store = TableStore(spark, store_folder(spark, "bronze", folder))
     store.create_layers()
     manifest = spark.read.parquet(os.path.join(folder, "feed_files.parquet"))
     bronze.ingest_stream(spark, store, folder, feed, manifest, os.path.join(store.root, "_checkpoints"))
@@ -274,8 +274,10 @@ def bronze_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from lakeledger.plans import refresh
+    from lakeledger.session import store_folder
+    from lakeledger.sources.tables import TableStore
 
-    return refresh.run(spark, folder)
+    return refresh.run(spark, folder, TableStore(spark, store_folder(spark, "refresh", folder)))
 
 
 # ---- incremental daily runs -----------------------------------------------------------------

@@ -8,7 +8,8 @@ clean and the quarantine table are filtered from that stored copy, which
 also cuts the lineage so a lost executor never recomputes a whole layer.
 
 Re-running with no new landing files changes no table: the run stops after
-finding nothing new to land. A stopped run restarted recomputes from the
+finding nothing new to land and the last refresh complete, which is the last
+thing a refresh records. A stopped run restarted recomputes from the
 same bronze rows with the same deterministic plan and gives the same tables.
 """
 
@@ -82,6 +83,18 @@ def files_to_land(store: TableStore, manifest: DataFrame) -> int:
     return pending.count()
 
 
+_STATE = "_refresh_state"
+
+
+def record_state(store: TableStore, complete: bool) -> None:
+    store.overwrite(store.spark.createDataFrame([(complete,)], "complete boolean"), "gold", _STATE)
+
+
+def is_complete(store: TableStore) -> bool:
+    """Whether the last refresh wrote all its tables."""
+    return store.exists("gold", _STATE) and store.read("gold", _STATE).where("complete").count() > 0
+
+
 def write_fact(store: TableStore, fact: DataFrame) -> None:
     """Store the fact partitioned by transaction date.
 
@@ -112,9 +125,9 @@ def run(spark: SparkSession, folder: str, store: TableStore | None = None, clock
     manifest = spark.read.parquet(os.path.join(folder, "feed_files.parquet"))
     groups = spark.read.parquet(os.path.join(folder, "group_members.parquet"))
 
-    first_run = not store.exists("gold", "kpi_transaction_by_month")
-    if not first_run and files_to_land(store, manifest) == 0:
+    if is_complete(store) and files_to_land(store, manifest) == 0:
         return dataset_sizes(store)
+    record_state(store, complete=False)
 
     for feed in FEED_ORDER:
         bronze.ingest_stream(spark, store, folder, feed, manifest, checkpoints)
@@ -146,4 +159,5 @@ def run(spark: SparkSession, folder: str, store: TableStore | None = None, clock
     store.overwrite(kpis.transaction_by_month(fact), "gold", "kpi_transaction_by_month")
     for layer, name in DATASETS:
         store.register(layer, name, COMMENTS[name])
+    record_state(store, complete=True)
     return dataset_sizes(store)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -49,14 +51,17 @@ def as_utc(clock: datetime | None) -> datetime:
 def workspace(spark: SparkSession) -> str:
     """Shared folder for written tables and streaming checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session does
-    not name one (a local test session) a fresh local folder is created and
-    registered as the checkpoint directory.
+    It is the cluster's ``spark.checkpoint.dir``. Only a local session that
+    does not name one gets a fresh local folder, registered as its checkpoint
+    directory; on a cluster, where every machine would write to its own disk,
+    that is an error.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
         conf_dir = spark.sparkContext.getCheckpointDir()
     if not conf_dir:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf_dir = tempfile.mkdtemp(prefix="lakeledger-")
         spark.sparkContext.setCheckpointDir(conf_dir)
     return conf_dir.rstrip("/")
@@ -65,3 +70,8 @@ def workspace(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the workspace for one job run."""
     return os.path.join(workspace(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def store_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder under the workspace for tables built from the folder ``source``."""
+    return os.path.join(workspace(spark), "tables", f"{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}")

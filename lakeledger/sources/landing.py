@@ -29,7 +29,12 @@ def positional_schema(width: int) -> StructType:
     return StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
 
 
-def read_csv_lines(spark: SparkSession, folder: str, width: int, stream: bool = True,
+def header_width(manifest: DataFrame) -> int:
+    """The number of fields in the longest header, so that no field is cut off."""
+    return max(1, manifest.agg(F.max(F.size(split_header(F.col("header"))))).first()[0] or 1)
+
+
+def read_csv_lines(spark: SparkSession, folder: str | list[str], width: int, stream: bool = True,
                    glob: str = "*.csv") -> DataFrame:
     """Every CSV line of the folder as ``_values`` (array of ``width`` strings) with file lineage."""
     reader = spark.readStream if stream else spark.read
@@ -67,9 +72,3 @@ def bind_by_header(lines: DataFrame, manifest: DataFrame, columns: Sequence[str]
         "update_date",
     )
 
-
-def landing_stream(spark: SparkSession, folder: str, manifest: DataFrame, columns: Sequence[str],
-                   width: int | None = None) -> DataFrame:
-    """A streaming DataFrame of bronze rows for the CSV files landing in ``folder``."""
-    width = width or max(len(columns) + 8, 32)
-    return bind_by_header(read_csv_lines(spark, folder, width), manifest, columns)

@@ -70,6 +70,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
+        if partition_by and not self.exists(layer, name):  # no rows, hence no partition: keep the schema
+            df.limit(0).write.mode("overwrite").parquet(self.path(layer, name))
 
     def write_batch(self, df: DataFrame, layer: str, name: str, batch_id: int,
                     partition_by: Sequence[str] = ()) -> None:
@@ -82,18 +84,19 @@ class TableStore:
     def register(self, layer: str, name: str, comment: str | None = None) -> None:
         """Expose a stored table in its layer's database (an external table over its folder).
 
-        An existing external entry of the same name is re-pointed at this
-        store; dropping an external table removes only its catalog entry.
-        A managed table of that name is left alone.
+        A name that exists already is left as it is, whatever it points at.
         """
         full = f"`{self.database(layer)}`.`{name}`"
         qualified = f"{self.database(layer)}.{name}"
         if self.spark.catalog.tableExists(qualified):
-            if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
-                return
-            self.spark.sql(f"DROP TABLE {full}")
+            self._recover(full)
+            return
         kwargs = {"description": comment} if comment else {}
         self.spark.catalog.createTable(full, path=self.path(layer, name), source="parquet", **kwargs)
+        self._recover(full)
+
+    def _recover(self, full: str) -> None:
+        """Make partitions written since known to the catalog."""
         try:
             self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
         except AnalysisException:

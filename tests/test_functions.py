@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from lakeledger.functions import mask_email, mask_phone, strict_date, to_double, utc_hour, utc_timestamp
+from lakeledger.functions import parse
 from lakeledger.functions.text import apply_style
 
 
@@ -74,3 +75,17 @@ def test_configure_sets_adaptive_settings(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "12"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_utc_conversion_in_the_hour_that_clocks_repeat(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = ["2024-11-03 05:30:00.25", "2024-11-03 06:30:00", "2024-03-10 07:30:00", "1969-12-31 23:59:59"]
+        df = spark.createDataFrame([(t,) for t in times], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+        instant = parse.utc_instant(F.col("t"), df.schema["t"].dataType)
+        rows = df.select("t", F.unix_micros(instant).alias("micros"), parse.utc_wallclock(instant).alias("back")).collect()
+        assert [r.micros for r in rows] == [1730611800250000, 1730615400000000, 1710055800000000, -1000000]
+        assert all(r.t == r.back for r in rows)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -126,3 +126,42 @@ def test_refresh_stopped_midway_and_restarted_gives_same_tables(spark, folder, m
     monkeypatch.setattr(gold, "dim_account", original)
     restarted = {r.dataset: r.row_count for r in refresh.run(spark, folder, store).collect()}
     assert restarted == reference
+
+
+def stored_rows(store):
+    """Every row of every dataset but the times of loading and judging."""
+    out = {}
+    for layer, name in refresh.DATASETS:
+        df = store.read(layer, name)
+        columns = sorted(c for c in df.columns if c not in ("ingestion_date", "quarantine_timestamp", "dim_updated_at", "fact_loaded_at"))
+        out[name] = sorted(map(repr, df.select(*columns).collect()))
+    return out
+
+
+def test_second_refresh_stopped_after_landing_and_restarted_equals_an_unbroken_one(spark, folder, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    grown = f"{root}/feeds"
+    store, unbroken = TableStore(spark, f"{root}/a", "late_a_"), TableStore(spark, f"{root}/b", "late_b_")
+
+    def deliver(until):
+        for name in ("customer_feed", "branch_feed", "account_feed", "txn_feed"):
+            rows = spark.read.parquet(f"{folder}/{name}.parquet")
+            rows.where(F.col("file_modified_at") < until).write.mode("append").parquet(f"{grown}/{name}.parquet/until={until}")
+        files = spark.read.parquet(f"{folder}/feed_files.parquet").where(F.col("modified_at") < until)
+        files.write.mode("overwrite").parquet(f"{grown}/feed_files.parquet")
+        spark.read.parquet(f"{folder}/group_members.parquet").write.mode("overwrite").parquet(f"{grown}/group_members.parquet")
+
+    deliver("2023-02-01")  # few files, and no clean transaction need be among them
+    refresh.run(spark, grown, store)
+    deliver("2026-01-01")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "bronze_as_landed", stop)
+        with pytest.raises(RuntimeError):
+            refresh.run(spark, grown, store)
+    refresh.run(spark, grown, store)
+    refresh.run(spark, folder, unbroken)
+    assert stored_rows(store) == stored_rows(unbroken)
