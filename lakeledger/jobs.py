@@ -330,7 +330,8 @@ def quarantine_recheck(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_review_release(spark: SparkSession, folder: str) -> DataFrame:
     from lakeledger.plans import review
 
-    return review.quarantine_review_release(_model(spark, folder))
+    decisions = spark.read.parquet(f"{folder.rstrip('/')}/review_decisions.parquet")
+    return review.release_decided(_model(spark, folder), decisions)
 
 
 # ---- further reports ------------------------------------------------------------------------

@@ -7,6 +7,8 @@ from the data itself: a key whose first row was quarantined and that was
 later delivered again in a form passing every rule is taken as corrected
 by that delivery (the earliest such). Released rows are appended to the
 clean table by key; a key already clean is never released twice.
+
+``release_decided`` applies the decisions that reviewers recorded.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeledger.operators.dedup import first_per_key, last_per_key
 from lakeledger.operators.quality import REASON, VERDICT
 from lakeledger.plans.audits import judged_deliveries
-from lakeledger.plans.model import BankModel
+from lakeledger.plans.model import BankModel, clean_columns, clean_key, file_order
 from lakeledger.plans.specs import FEED_ORDER, FEEDS
 
 
@@ -80,3 +83,41 @@ def quarantine_review_release(m: BankModel) -> DataFrame:
             )
         )
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def release_decided(m: BankModel, decisions: DataFrame) -> DataFrame:
+    """Quarantined rows that reviewers' ``decisions`` let into the clean tables.
+
+    ``decisions`` has ``decision_id``, ``feed``, ``record_id``, ``decision``
+    (approve, correct or reject), ``corrections`` (column name and new raw
+    text), ``reviewer`` and ``decided_at``; a record's last decision counts. An
+    approved row is released as it is. A corrected row is cleaned and judged
+    again, and released only if it passes every rule now. Customers and branches
+    released here count as parents of accounts, and those as parents of transactions.
+    """
+    parents: dict[str, DataFrame] = {}
+    frames = []
+    for feed in FEED_ORDER:
+        spec = FEEDS[feed]
+        decided = last_per_key(decisions.where(F.col("feed") == feed), F.col("record_id"), [F.col("decided_at"), F.col("decision_id")])
+        decided = decided.where("decision in ('approve', 'correct')").select("record_id", "decision", "corrections", "reviewer", "decided_at")
+        held = m.staged(feed).where(~F.col(VERDICT)).select(F.trim(spec.key).alias("record_id"), F.col(REASON).alias("_held_for"))
+        rows = first_per_key(m.landed(feed), clean_key(spec), file_order(spec)).withColumn("record_id", F.trim(clean_key(spec)))
+        rows = rows.join(decided.join(held.dropDuplicates(["record_id"]), "record_id"), "record_id")
+
+        def corrected(column: str):
+            given = F.filter("corrections", lambda c: c["column_name"] == column)
+            return F.when(F.size(given) > 0, F.element_at(given, -1)["new_value"]).otherwise(F.col(column)).alias(column)
+
+        others = [c for c in rows.columns if c not in spec.raw_columns]
+        judged = m.judge(feed, clean_columns(rows.select(*[corrected(c) for c in spec.raw_columns], *others), spec), parents)
+        clean = m.clean(feed)
+        known = clean.select(F.col(spec.key).alias("_clean_key"))
+        released = judged.where(F.col(VERDICT) | (F.col("decision") == "approve")).join(
+            known, F.col(spec.key).eqNullSafe(F.col("_clean_key")), "left_anti")
+        released = first_per_key(released, F.col(spec.key), [F.col("decided_at"), F.col("record_id")])
+        parents[feed] = clean.unionByName(released.select(*spec.clean_columns))
+        frames.append(released.select(
+            F.lit(feed).alias("feed"), "record_id", "decision", F.col("_held_for").alias("quarantine_reason"), "reviewer", "decided_at",
+            F.to_json(F.struct(*spec.clean_columns)).alias("released_row")))
+    return reduce(lambda a, b: a.unionByName(b), frames)

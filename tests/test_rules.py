@@ -213,3 +213,25 @@ def test_upsert_is_idempotent_and_late_changes_lose(spark):
     once = upsert_latest(target, late, "k", ["seq"])
     twice = upsert_latest(once, late, "k", ["seq"])
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == [("J", 1, "j"), ("K", 2, "new")]
+
+
+def test_reviewers_decisions_release_rows_and_their_children(spark):
+    from lakeledger.plans import review
+
+    m = model(
+        spark,
+        customers=rows("customers", {"customer_id": "C1", "email": "broken"}, {"customer_id": "C2", "email": "broken"},
+                       {"customer_id": "C3", "email": "broken"}, {"customer_id": "C4", "email": "broken"}, {"customer_id": "C5"}),
+        accounts=rows("accounts", {"account_id": " A1", "customer_id": "C1"}, {"account_id": "A2", "customer_id": "C3"}))
+    at = datetime(2024, 5, 1)
+    decisions = spark.createDataFrame([
+        (1, "customers", "C1", "reject", None, "r", at), (2, "customers", "C1", "correct", [("email", " Now@Example.com ")], "r", at),
+        (3, "customers", "C2", "approve", None, "r", at), (4, "customers", "C3", "correct", [("email", "still broken")], "r", at),
+        (5, "customers", "C4", "approve", None, "r", at), (6, "customers", "C4", "reject", None, "r", at),
+        (7, "customers", "C5", "approve", None, "r", at), (8, "accounts", "A1", "correct", [], "r", at), (9, "accounts", "A2", "correct", [], "r", at),
+    ], "decision_id long, feed string, record_id string, decision string, corrections array<struct<column_name: string, new_value: string>>, "
+       "reviewer string, decided_at timestamp")
+    out = {(r.feed, r.record_id): r for r in review.release_decided(m, decisions).collect()}
+    assert set(out) == {("customers", "C1"), ("customers", "C2"), ("accounts", "A1")}
+    assert '"email":"now@example.com"' in out["customers", "C1"].released_row
+    assert out["customers", "C2"].quarantine_reason == "Invalid email format"
