@@ -143,7 +143,7 @@ def test_second_refresh_stopped_after_landing_and_restarted_equals_an_unbroken_o
     grown = f"{root}/feeds"
     store, unbroken = TableStore(spark, f"{root}/a", "late_a_"), TableStore(spark, f"{root}/b", "late_b_")
 
-    def deliver(until):
+    def deliver(until, grown=grown):
         for name in ("customer_feed", "branch_feed", "account_feed", "txn_feed"):
             rows = spark.read.parquet(f"{folder}/{name}.parquet")
             rows.where(F.col("file_modified_at") < until).write.mode("append").parquet(f"{grown}/{name}.parquet/until={until}")
@@ -153,7 +153,8 @@ def test_second_refresh_stopped_after_landing_and_restarted_equals_an_unbroken_o
 
     deliver("2023-02-01")  # few files, and no clean transaction need be among them
     refresh.run(spark, grown, store)
-    deliver("2026-01-01")
+    deliver("2024-07-10")
+    deliver("2024-07-10", f"{root}/whole")
 
     def stop(*args):
         raise RuntimeError("stopped")
@@ -163,5 +164,5 @@ def test_second_refresh_stopped_after_landing_and_restarted_equals_an_unbroken_o
         with pytest.raises(RuntimeError):
             refresh.run(spark, grown, store)
     refresh.run(spark, grown, store)
-    refresh.run(spark, folder, unbroken)
+    refresh.run(spark, f"{root}/whole", unbroken)
     assert stored_rows(store) == stored_rows(unbroken)
