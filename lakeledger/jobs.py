@@ -2,16 +2,23 @@
 
 ``folder`` holds the landed feeds and the manifest as ``<name>.parquet``:
 ``customer_feed``, ``branch_feed``, ``account_feed``, ``txn_feed``,
-``feed_files`` and ``group_members``. Every job returns a lazy DataFrame;
-nothing runs until the caller acts on it.
+``feed_files`` and ``group_members``.
+
+The silver, gold and KPI jobs store their dataset under the workspace and return
+it as stored; as long as the landed files stay the same, a later call reads
+what is there. Reports return a lazy DataFrame: nothing runs until the caller acts
+on it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeledger.plans import analytics, audits
-from lakeledger.plans.model import BankModel
+from lakeledger.plans import accounts, analytics, audits, customers
+from lakeledger.plans.model import GROUPS, MANIFEST, BankModel
+from lakeledger.plans.specs import FEEDS
+from lakeledger.session import store_folder
+from lakeledger.sources.tables import TableStore, data_state
 
 # The reader used by ``customer_dim_for_reader`` when none is given.
 DEFAULT_READER = "user002@corp.test"
@@ -21,46 +28,56 @@ def _model(spark: SparkSession, folder: str) -> BankModel:
     return BankModel.from_folder(spark, folder)
 
 
+def _landed_state(spark: SparkSession, folder: str) -> int:
+    return data_state(spark, [f"{folder.rstrip('/')}/{t}.parquet" for t in (*[s.table for s in FEEDS.values()], MANIFEST, GROUPS)])
+
+
+def _published(spark: SparkSession, folder: str, layer: str, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Store a dataset for the landed files of ``folder`` and return it as stored."""
+    store = TableStore(spark, store_folder(spark, "published", folder))
+    return store.publish(rows, layer, name, _landed_state(spark, folder), partition_by)
+
+
 # ---- silver ---------------------------------------------------------------------------------
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).clean("customers")
+    return _published(spark, folder, "silver", "silver_customers", _model(spark, folder).clean("customers"))
 
 
 def silver_customers_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).quarantine("customers")
+    return _published(spark, folder, "silver", "silver_customers_quarantine", _model(spark, folder).quarantine("customers"))
 
 
 def silver_branches(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).clean("branches")
+    return _published(spark, folder, "silver", "silver_branches", _model(spark, folder).clean("branches"))
 
 
 def silver_branches_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).quarantine("branches")
+    return _published(spark, folder, "silver", "silver_branches_quarantine", _model(spark, folder).quarantine("branches"))
 
 
 def silver_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).clean("accounts")
+    return _published(spark, folder, "silver", "silver_accounts", _model(spark, folder).clean("accounts"))
 
 
 def silver_accounts_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).quarantine("accounts")
+    return _published(spark, folder, "silver", "silver_accounts_quarantine", _model(spark, folder).quarantine("accounts"))
 
 
 def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).clean("transactions")
+    return _published(spark, folder, "silver", "silver_transactions", _model(spark, folder).clean("transactions"))
 
 
 def silver_transactions_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).quarantine("transactions")
+    return _published(spark, folder, "silver", "silver_transactions_quarantine", _model(spark, folder).quarantine("transactions"))
 
 
 def customer_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.customer_latest_upsert(_model(spark, folder))
+    return _published(spark, folder, "silver", "customer_latest_upsert", audits.customer_latest_upsert(_model(spark, folder)))
 
 
 # ---- gold -----------------------------------------------------------------------------------
 def gold_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).dim_customer()
+    return _published(spark, folder, "gold", "gold_dim_customer", _model(spark, folder).dim_customer())
 
 
 def customer_dim_for_reader(spark: SparkSession, folder: str, reader: str = DEFAULT_READER) -> DataFrame:
@@ -68,31 +85,31 @@ def customer_dim_for_reader(spark: SparkSession, folder: str, reader: str = DEFA
 
 
 def gold_dim_branch(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).dim_branch()
+    return _published(spark, folder, "gold", "gold_dim_branch", _model(spark, folder).dim_branch())
 
 
 def gold_dim_account(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).dim_account()
+    return _published(spark, folder, "gold", "gold_dim_account", _model(spark, folder).dim_account())
 
 
 def gold_fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).fact()
+    return _published(spark, folder, "gold", "gold_fact_transactions", _model(spark, folder).fact(), partition_by=("transaction_date",))
 
 
 def kpi_total_transaction_value(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).kpi_total_transaction_value()
+    return _published(spark, folder, "gold", "kpi_total_transaction_value", _model(spark, folder).kpi_total_transaction_value())
 
 
 def kpi_total_transaction_count(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).kpi_total_transaction_count()
+    return _published(spark, folder, "gold", "kpi_total_transaction_count", _model(spark, folder).kpi_total_transaction_count())
 
 
 def kpi_account_outflow_inflow(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).kpi_account_outflow_inflow()
+    return _published(spark, folder, "gold", "kpi_account_outflow_inflow", _model(spark, folder).kpi_account_outflow_inflow())
 
 
 def kpi_transaction_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).kpi_transaction_by_month()
+    return _published(spark, folder, "gold", "kpi_transaction_by_month", _model(spark, folder).kpi_transaction_by_month())
 
 
 # ---- reports on the fact and dimensions -----------------------------------------------------
@@ -234,7 +251,7 @@ def late_arriving_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.schema_discovery(_model(spark, folder))
+    return _published(spark, folder, "bronze", "schema_discovery", audits.schema_discovery(_model(spark, folder)))
 
 
 def header_drift_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,8 +263,6 @@ def _land(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     import os
 
     from lakeledger.plans import bronze
-    from lakeledger.session import store_folder
-    from lakeledger.sources.tables import TableStore
 
     store = TableStore(spark, store_folder(spark, "bronze", folder))
     store.create_layers()
@@ -274,8 +289,6 @@ def bronze_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from lakeledger.plans import refresh
-    from lakeledger.session import store_folder
-    from lakeledger.sources.tables import TableStore
 
     return refresh.run(spark, folder, TableStore(spark, store_folder(spark, "refresh", folder)))
 
@@ -286,20 +299,22 @@ STOPPED_RUN = "2024-07-01T10:08:35+00:00"
 
 
 def _daily_runs(spark: SparkSession, folder: str, stop_after_clean=()):
+    """The daily runs over the landed files, made once and shared by the jobs that report on them."""
     import os
 
-    from lakeledger.plans.specs import FEEDS
-    from lakeledger.session import run_folder
-    from lakeledger.sources.tables import TableStore
     from lakeledger.streaming.daily_runs import DailyRuns
 
-    store = TableStore(spark, run_folder(spark, "daily-runs"))
-    store.create_layers()
     landed = {f: spark.read.parquet(os.path.join(folder, f"{s.table}.parquet")) for f, s in FEEDS.items()}
     manifest = spark.read.parquet(os.path.join(folder, "feed_files.parquet"))
-    runs = DailyRuns(spark, landed, manifest, store, stop_after_clean=stop_after_clean)
-    runs.run_all()
-    return runs
+
+    def runs_in(root: str) -> DailyRuns:
+        store = TableStore(spark, root)
+        store.create_layers()
+        return DailyRuns(spark, landed, manifest, store, stop_after_clean=stop_after_clean)
+
+    name = "stopped_daily_runs" if stop_after_clean else "daily_runs"
+    store = TableStore(spark, store_folder(spark, "published", folder))
+    return runs_in(store.published("silver", name, _landed_state(spark, folder), lambda root: runs_in(root).run_all()))
 
 
 def incremental_accounts_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,3 +360,23 @@ def kyc_level_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_by_landing_month(spark: SparkSession, folder: str) -> DataFrame:
     return audits.quarantine_by_landing_month(_model(spark, folder))
+
+
+def account_statement(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.account_statement(_model(spark, folder))
+
+
+def unusual_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.unusual_transactions(_model(spark, folder))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, folder, "silver", "customer_history", customers.customer_history(_model(spark, folder)))
+
+
+def fact_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.fact_customer_as_of(_model(spark, folder).fact(), customer_history(spark, folder))
+
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_retention_cohorts(_model(spark, folder))

@@ -1,10 +1,9 @@
 """Business reports over the dimensions and the transaction fact.
 
-Every report aggregates the fact before it meets a dimension: the grouped
-partial aggregates are combined map-side, so even an account that holds a
-large share of all transactions (the settlement account) reaches the
-shuffle as one row per map task, and the join that follows is between
-small aggregates.
+Every report aggregates the fact before it meets a dimension. Reports per
+account also aggregate before the account check, so an account that
+holds a large share of all transactions (the settlement account) reaches the
+shuffle as one row per map task, and the join as one row.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from lakeledger.plans.specs import INFLOW_TYPES, OUTFLOW_TYPES
 from lakeledger.plans.model import PARENT, BankModel
 
 
-
 def _success() -> Column:
     return F.col("is_successful") == 1
 
@@ -150,7 +148,7 @@ def approx_top_merchants(m: BankModel, k: int = 20) -> DataFrame:
 
 def customer_account_summary(m: BankModel) -> DataFrame:
     amount = F.col("amount")
-    per_account = m.fact().groupBy("account_id").agg(
+    per_account = m.fact_before_accounts().groupBy("account_id").agg(
         F.count(F.lit(1)).alias("transaction_rows"),
         *[F.sum(F.when(cond, amount).otherwise(F.lit(0.0))).alias(name) for name, cond in flow_buckets().items()],
     )
@@ -234,8 +232,8 @@ def account_date_conflicts(m: BankModel) -> DataFrame:
 
 
 def successful_flow_by_account(m: BankModel) -> DataFrame:
-    flows = bucket_sums(m.fact().where(_success()), ["account_id"], "amount", flow_buckets())
-    return flows.withColumn("net_flow", F.col("total_inflow") - F.col("total_outflow"))
+    flows = bucket_sums(m.fact_before_accounts().where(_success()), ["account_id"], "amount", flow_buckets())
+    return m.of_clean_accounts(flows).withColumn("net_flow", F.col("total_inflow") - F.col("total_outflow"))
 
 
 def dormant_account_activity(m: BankModel) -> DataFrame:
@@ -308,12 +306,12 @@ def monthly_account_net_flow(m: BankModel) -> DataFrame:
     """Per account and calendar month, completed money in and out and the net of the two."""
     t = F.col("transaction_type")
     a = F.col("amount")
-    flows = m.fact().where(_success()).groupBy("account_id", "transaction_year", "transaction_month").agg(
+    flows = m.fact_before_accounts().where(_success()).groupBy("account_id", "transaction_year", "transaction_month").agg(
         F.count(F.lit(1)).alias("successful_rows"),
         F.sum(F.when(t.isin(*INFLOW_TYPES), a).otherwise(F.lit(0.0))).alias("total_inflow"),
         F.sum(F.when(t.isin(*OUTFLOW_TYPES), a).otherwise(F.lit(0.0))).alias("total_outflow"),
     )
-    return flows.withColumn("net_flow", F.col("total_inflow") - F.col("total_outflow"))
+    return m.of_clean_accounts(flows).withColumn("net_flow", F.col("total_inflow") - F.col("total_outflow"))
 
 
 def kyc_level_mix(m: BankModel) -> DataFrame:

@@ -252,6 +252,23 @@ class BankModel:
     def fact(self) -> DataFrame:
         return gold.fact_transactions(self.clean_transactions_with_account(), PARENT)
 
+    def fact_before_accounts(self) -> DataFrame:
+        """Fact rows that pass every rule but the account check, without the account's own columns.
+
+        Sums per account start here and keep only clean accounts afterwards
+        (``of_clean_accounts``): an account with very many transactions then
+        reaches that join as one row.
+        """
+        rules = [r for r in self.rules("transactions") if r.flag != "is_valid_account"]
+        rows = evaluate_rules(self.survivors("transactions", upto=FACT_LAST_COLUMN), rules, self.null_verdict)
+        own = ("customer_id", "branch_id", "account_type")
+        rows = rows.where(F.col(VERDICT)).withColumns({f"{PARENT}{c}": F.lit(None).cast("string") for c in own})
+        return gold.fact_transactions(rows, PARENT).drop(*own)
+
+    def of_clean_accounts(self, per_account: DataFrame) -> DataFrame:
+        """The rows whose ``account_id`` is a clean account."""
+        return per_account.join(self.clean("accounts").select("account_id"), "account_id")
+
     # ---- KPIs -----------------------------------------------------------------------
     def kpi_total_transaction_value(self) -> DataFrame:
         return kpis.total_transaction_value(self.fact())
@@ -260,7 +277,7 @@ class BankModel:
         return kpis.total_transaction_count(self.fact())
 
     def kpi_account_outflow_inflow(self) -> DataFrame:
-        return kpis.account_outflow_inflow(self.fact())
+        return self.of_clean_accounts(kpis.account_outflow_inflow(self.fact_before_accounts()))
 
     def kpi_transaction_by_month(self) -> DataFrame:
         return kpis.transaction_by_month(self.fact())

@@ -9,7 +9,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The clock ("now") every job uses unless the caller passes another one.
 DEFAULT_CLOCK = datetime(2026, 1, 1, 0, 0, 0, tzinfo=timezone.utc)
@@ -67,6 +67,14 @@ def workspace(spark: SparkSession) -> str:
     return conf_dir.rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder: computed once, and not again after an executor is lost."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(workspace(df.sparkSession))
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the workspace for one job run."""
     return os.path.join(workspace(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")

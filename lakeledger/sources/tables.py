@@ -8,15 +8,26 @@ the same batch overwrites instead of duplicating.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 LAYERS = ("bronze", "silver", "gold")
 BATCH = "_batch"
 
 
+def data_state(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A number that changes when the data files of any of the Parquet tables do: names, sizes or times."""
+    files = None
+    for path in paths:
+        found = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files = found if files is None else files.union(found)
+    return files.agg(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0))).first()[0]
+
+
 class TableStore:
     """Tables of a bronze/silver/gold layout rooted at ``root``.
 
@@ -81,6 +92,34 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(os.path.join(self.path(layer, name), f"{BATCH}={batch_id}"))
 
+    def published(self, layer: str, name: str, state: int, write: Callable[[str], None]) -> str:
+        """The folder of the dataset as built from inputs in ``state``; ``write`` fills a new one if there is none.
+
+        A folder counts once its name is recorded, which happens last. Nothing is
+        ever replaced, so readers of an earlier version are not disturbed, and
+        a stopped write leaves the dataset as it was.
+        """
+        log = f"_published_{name}"
+        if self.exists(layer, log):
+            known = self.spark.read.parquet(self.path(layer, log)).where(F.col("state") == state).first()
+            if known:
+                return known.folder
+        folder = os.path.join(self.path(layer, name), uuid.uuid4().hex[:12])
+        write(folder)
+        record = self.spark.createDataFrame([(state, folder)], "state long, folder string")
+        record.coalesce(1).write.mode("append").parquet(self.path(layer, log))
+        return folder
+
+    def publish(self, df: DataFrame, layer: str, name: str, state: int, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store ``df``, unless it is stored for this ``state`` of its inputs, and return it as stored."""
+        def write(folder: str) -> None:
+            if partition_by:
+                df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
+            else:
+                df.write.parquet(folder)
+
+        return self.spark.read.schema(df.schema).parquet(self.published(layer, name, state, write)).select(*df.columns)
+
     def register(self, layer: str, name: str, comment: str | None = None) -> None:
         """Expose a stored table in its layer's database (an external table over its folder).
 

@@ -1,7 +1,6 @@
 """Incremental daily runs on Structured Streaming.
 
-A run happens every day at 10:08:35 UTC (and once more at the end of the
-span); it takes every landing file modified at or before its time that no
+A run happens every day at 10:08:35 UTC (and once more at the clock's time); it takes every landing file modified at or before its time that no
 earlier run took. Per run, in dependency order (customers, branches,
 accounts, transactions):
 
@@ -30,10 +29,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 from datetime import datetime, time, timezone
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 from pyspark.errors import StreamingQueryException
 
 from lakeledger.operators.dedup import first_per_key
@@ -41,13 +41,12 @@ from lakeledger.operators.quality import REASON, VERDICT
 from lakeledger.plans import bronze, gold
 from lakeledger.plans.model import PARENT, BankModel, clean_columns, clean_key, file_order
 from lakeledger.plans.specs import FEED_ORDER, FEEDS
+from lakeledger.session import as_utc
 from lakeledger.sources.tables import BATCH, TableStore
 
-# The daily schedule: one run per day at this UTC time over this span, plus a final run.
+# The daily schedule: from the first run on, one run per day at this UTC time, and a final one at the clock's time.
 RUN_TIME = time(10, 8, 35)
 FIRST_RUN = datetime(2023, 1, 1, 10, 8, 35, tzinfo=timezone.utc)
-LAST_DAILY_RUN = datetime(2025, 12, 31, 10, 8, 35, tzinfo=timezone.utc)
-FINAL_RUN = datetime(2026, 1, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 JUDGED_AT = "judged_at"
 KEY = "_key"
@@ -58,16 +57,15 @@ def _epoch(dt: datetime) -> int:
     return int(dt.timestamp())
 
 
-def run_slot(modified_at: Column) -> Column:
-    """The run that takes a file modified at ``modified_at`` (an instant); NULL after the final run."""
-    secs = F.unix_seconds(modified_at)
+def run_slot(modified_at: Column, clock: datetime | None = None) -> Column:
+    """The run that takes a file modified at ``modified_at`` (an instant); NULL after the final run, at ``clock``."""
+    final = F.lit(_epoch(as_utc(clock)))
+    secs = F.ceil(F.unix_micros(modified_at) / 1_000_000)  # a file from within the run's second is too late for it
     offset = RUN_TIME.hour * 3600 + RUN_TIME.minute * 60 + RUN_TIME.second
     day_run = secs - F.pmod(secs, F.lit(DAY)) + F.lit(offset)
     slot = F.when(secs <= day_run, day_run).otherwise(day_run + F.lit(DAY))
     slot = F.greatest(slot, F.lit(_epoch(FIRST_RUN)))
-    slot = F.when(slot > F.lit(_epoch(LAST_DAILY_RUN)), F.lit(_epoch(FINAL_RUN))).otherwise(slot)
-    slot = F.when(secs <= F.lit(_epoch(FINAL_RUN)), slot)
-    return F.timestamp_seconds(slot)
+    return F.timestamp_seconds(F.when(secs <= final, F.least(slot, final)))
 
 
 def _instant(df: DataFrame, column: str) -> Column:
@@ -101,6 +99,7 @@ class DailyRuns:
         self.spark = spark
         self.landed = landed
         self.manifest = manifest
+        self.clock = as_utc(clock)
         self.files = self._landing_files(landed)
         self.store = store
         self.model = BankModel.from_tables(spark, landed, manifest, clock=clock)
@@ -115,25 +114,32 @@ class DailyRuns:
         self.interrupted: list[datetime] = []
 
     # ---- schedule --------------------------------------------------------------------------
-    @staticmethod
-    def _landing_files(landed: dict[str, DataFrame]) -> DataFrame:
+    def _landing_files(self, landed: dict[str, DataFrame]) -> DataFrame:
         """Each landing file of each feed with the run that takes it, from the landed rows themselves."""
         frames = []
         for feed, df in landed.items():
             files = df.select("file_name", "file_modified_at").distinct()
             frames.append(files.select(
                 F.lit(feed).alias("feed"), "file_name",
-                run_slot(_instant(files, "file_modified_at")).alias("_run"),
+                run_slot(_instant(files, "file_modified_at"), self.clock).alias("_run"),
             ))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
 
+    @cached_property
+    def schedule(self) -> dict[datetime, set[str]]:
+        """The runs that take at least one file, in order, with the feeds that have files for them."""
+        slots = self.files.where(F.col("_run").isNotNull()).select(F.unix_seconds("_run").alias("s"), "feed").distinct()
+        out: dict[datetime, set[str]] = {}
+        for r in slots.orderBy("s").collect():
+            out.setdefault(datetime.fromtimestamp(r.s, tz=timezone.utc), set()).add(r.feed)
+        return out
+
     def run_times(self) -> list[datetime]:
         """Runs that take at least one file (a run without new files changes nothing)."""
-        slots = self.files.where(F.col("_run").isNotNull()).select(F.unix_seconds("_run").alias("s")).distinct()
-        return [datetime.fromtimestamp(r.s, tz=timezone.utc) for r in slots.orderBy("s").collect()]
+        return list(self.schedule)
 
     def run_all(self) -> None:
         for index, run_time in enumerate(self.run_times()):
@@ -141,12 +147,11 @@ class DailyRuns:
 
     def run(self, run_time: datetime, index: int) -> None:
         self.run_time, self.run_index = run_time, index
-        files = self.files.where(F.col("_run") == F.lit(run_time)).select("feed", "file_name")
-        feeds_with_files = {r.feed for r in files.select("feed").distinct().collect()}
+        feeds_with_files = self.schedule.get(run_time, set())
         validated = set()
         for feed in FEED_ORDER:
             if feed in feeds_with_files:
-                self._land(feed, files.where(F.col("feed") == feed).select("file_name"))
+                self._land(feed)
             if feed in feeds_with_files or self._pending(feed):
                 self._validate(feed)
                 validated.add(feed)
@@ -154,8 +159,18 @@ class DailyRuns:
             self._append_fact()
 
     # ---- steps -----------------------------------------------------------------------------
-    def _land(self, feed: str, files: DataFrame) -> None:
-        rows = self.landed[feed].join(files, "file_name", "left_semi")
+    def _land(self, feed: str) -> None:
+        """Append the lines of the run's files; their range of times is a filter that the scan can use."""
+        landed = self.landed[feed]
+        modified, kind = F.col("file_modified_at"), landed.schema["file_modified_at"].dataType
+
+        def at(moment: datetime) -> Column:
+            instant = F.timestamp_seconds(F.lit(_epoch(moment)))
+            return F.lit(f"{moment:%Y-%m-%d %H:%M:%S}").cast(kind) if isinstance(kind, TimestampNTZType) else instant
+
+        earlier = [t for t in self.schedule if t < self.run_time]
+        rows = landed.where(modified <= at(self.run_time))
+        rows = rows.where(modified > at(max(earlier))) if earlier else rows
         columns = list(FEEDS[feed].raw_columns)
         bronze.append_new_files(self.store, feed, rows, self.manifest, columns, self.run_index)
         self._unjudged.setdefault(feed, []).append(self.run_index)
@@ -247,9 +262,8 @@ class DailyRuns:
         fresh = rows.join(keys.select(F.col(KEY).alias("_new")), F.col(KEY).eqNullSafe(F.col("_new")), "left_semi")
         survivors = clean_columns(first_per_key(fresh.drop(KEY), clean_key(spec), file_order(spec)), spec)
         parents = {p: self._referenced(p, table, survivors) for p, table in self._parents(feed).items()}
-        judged = self.model.judge(feed, survivors, parents).withColumn(
-            JUDGED_AT, F.lit(self.run_time).cast("timestamp")
-        )
+        # The time of the run that took the row's file, also when a later run finishes a stopped one.
+        judged = self.model.judge(feed, survivors, parents).withColumn(JUDGED_AT, run_slot(F.col("file_modified_at"), self.clock))
         name = f"_verdicts_{feed}"
         self.store.write_batch(judged, "silver", name, batch_id)
         self._written.add(("silver", name))

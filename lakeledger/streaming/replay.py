@@ -28,7 +28,7 @@ class Replay:
 
     def _survivors(self, feed: str) -> DataFrame:
         s = self.model.survivors(feed)
-        run = run_slot(utc_instant(F.col("file_modified_at"), s.schema["file_modified_at"].dataType))
+        run = run_slot(utc_instant(F.col("file_modified_at"), s.schema["file_modified_at"].dataType), self.model.clock)
         return s.withColumn(JUDGED_AT, run).where(F.col(JUDGED_AT).isNotNull())
 
     def _clean_by_run(self, feed: str) -> DataFrame:

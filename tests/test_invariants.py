@@ -83,12 +83,14 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
     from lakeledger import jobs
 
     folder = os.path.join(data_root, "sf0.001")
-    names = ("hourly_weekday_profile", "late_arriving_transactions", "quarantine_by_landing_month", "silver_transactions")
-    utc = {n: sorted(map(tuple, getattr(jobs, n)(spark, folder).collect()), key=str) for n in names}
+    names = ("hourly_weekday_profile", "late_arriving_transactions", "quarantine_by_landing_month")
+    computed = {n: getattr(jobs, n) for n in names}
+    computed["silver_transactions"] = lambda spark, folder: BankModel.from_folder(spark, folder).clean("transactions")
+    utc = {n: sorted(map(tuple, job(spark, folder).collect()), key=str) for n, job in computed.items()}
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
-        for n in names:
-            rows = getattr(jobs, n)(spark, folder).collect()
+        for n, job in computed.items():
+            rows = job(spark, folder).collect()
             assert sorted(map(tuple, rows), key=str) == utc[n], n
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -98,10 +100,46 @@ def test_fact_reports_do_not_scan_free_text(spark, data_root):
     import contextlib
     import io
 
-    from lakeledger import jobs
-
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        jobs.kpi_total_transaction_value(spark, os.path.join(data_root, "sf0.001")).explain()
+        BankModel.from_folder(spark, os.path.join(data_root, "sf0.001")).kpi_total_transaction_value().explain()
     scans = [line for line in out.getvalue().splitlines() if "txn_feed" in line]
     assert scans and all("narration" not in line for line in scans)
+
+
+def test_accounts_are_summed_before_they_are_checked(m):
+    """With no broadcast, the join with the clean accounts comes after the sums of each account."""
+    import contextlib
+    import io
+
+    m.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for report in (m.kpi_account_outflow_inflow(), analytics.successful_flow_by_account(m), analytics.monthly_account_net_flow(m)):
+            out = io.StringIO()
+            with contextlib.redirect_stdout(out):
+                report.explain()
+            plan = out.getvalue().splitlines()
+            depth = {word: min(len(line.split(word)[0]) for line in plan if word in line) for word in ("SortMergeJoin", "HashAggregate")}
+            assert depth["SortMergeJoin"] < depth["HashAggregate"]
+    finally:
+        m.spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_stored_datasets_follow_the_landed_files(spark, data_root):
+    import shutil
+    import tempfile
+
+    from lakeledger import jobs
+
+    source, folder = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("customer_feed", "branch_feed", "account_feed", "feed_files", "group_members"):
+        shutil.copyfile(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+    landed = spark.read.parquet(f"{source}/txn_feed.parquet")
+    early = F.col("file_modified_at") < "2025-01-01"
+    landed.where(early).write.parquet(f"{folder}/txn_feed.parquet")
+    first, again = jobs.gold_fact_transactions(spark, folder), jobs.gold_fact_transactions(spark, folder)
+    before = first.count()
+    assert before > 0 and sorted(first.inputFiles()) == sorted(again.inputFiles())
+    landed.where(~early).write.mode("append").parquet(f"{folder}/txn_feed.parquet")
+    assert jobs.gold_fact_transactions(spark, folder).count() == BankModel.from_folder(spark, source).fact().count() > before
+    assert first.count() == before  # readers of the earlier version are not disturbed
