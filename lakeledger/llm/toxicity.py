@@ -177,11 +177,12 @@ class Scorer:
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of the batch each word and stem occurs."""
+    """In how many toxic and clean texts of the batch each word and stem occurs; the empty term counts the texts."""
     for batch, column in texts(batches):
         counts = (Counter(), Counter())
         for text, toxic in zip(column, batch.column("toxic").to_pylist()):
             found = set(_WORD.findall((text or b"").decode("utf-8", "replace").lower()))
+            counts[toxic][""] += 1
             counts[toxic].update(w for w in found if len(w) < 40)
             counts[toxic].update({w[:k] + "*" for w in found for k in _STEMS if len(w) > k})
         terms = list(counts[0].keys() | counts[1].keys())
@@ -202,14 +203,14 @@ def fit_weights(sums: np.ndarray, toxic: np.ndarray, importance: np.ndarray, str
     return weights
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, most_terms: int = 2000, evidence: float = 25.0) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, evidence: float = 25.0) -> Model:
     """Learn a model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most about ``most_rows`` toxic and as many clean rows are used, chosen by a hash of
-    their id. A word becomes a term if the likelihood ratio between both kinds
+    their id. Every word becomes a term if the likelihood ratio between both kinds
     of text gives ``evidence`` for it; the beginning of several such words
-    becomes a stem. The driver holds at most ``most_terms`` terms and six
-    numbers for each row. Without toxic rows, the model has no terms.
+    becomes a stem. Copies of a text count once as evidence. The driver holds the
+    terms and six numbers for each row. Without toxic rows, the model has no terms.
     """
     spark = docs.sparkSession
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
@@ -222,15 +223,17 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, most_terms: i
     sample = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen, "doc_id")
     rows = {1: min(most_rows, sizes[1]), 0: min(most_rows, sizes[0])}
 
-    counts = sample.select("text", "toxic").mapInArrow(_frequencies, "term string, toxic long, clean long") \
+    counts = sample.select("text", "toxic").distinct().mapInArrow(_frequencies, "term string, toxic long, clean long") \
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     counts = counts.where("toxic + clean >= 3").persist()
     a, b = F.col("toxic"), F.col("clean")
-    share = F.lit(rows[1] / (rows[1] + rows[0]))
+    total = counts.where("term = ''").first()
+    n_toxic, n_clean = (max(1, total.toxic), max(1, total.clean)) if total else (1, 1)
+    share = F.lit(n_toxic / (n_toxic + n_clean))
     ratio = 2 * (a * F.log(a / ((a + b) * share)) + F.when(b > 0, b * F.log(b / ((a + b) * (1 - share)))).otherwise(0.0))
-    odds = F.log((a + 0.5) / (rows[1] + 1)) - F.log((b + 0.5) / (rows[0] + 1))
+    odds = F.log((a + 0.5) / (n_toxic + 1)) - F.log((b + 0.5) / (n_clean + 1))
     found = counts.where("toxic >= 3").select("term", "toxic", ratio.alias("ratio"), odds.alias("odds")) \
-        .where((F.col("ratio") >= evidence) & (F.col("odds") >= 2)).orderBy(F.desc("ratio"), "term").limit(most_terms).collect()
+        .where((F.col("ratio") >= evidence) & (F.col("odds") >= 2)).orderBy("term").collect()
     terms = {r.term: (r.toxic, r.odds) for r in found if not r.term.endswith("*") and len(r.term) > 2}
     stems = {}
     for r in sorted((r for r in found if r.term.endswith("*")), key=lambda r: len(r.term)):
@@ -246,7 +249,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, most_terms: i
             names = [t for t in batch.column("term").to_pylist() if automaton.match(t)[1]]
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], ["term"])
 
-    known = counts.where("clean >= 3 and term not like '%*'").select("term").mapInArrow(close, "term string").limit(100_000).collect()
+    known = counts.where("clean >= 3 and term not like '%*'").select("term").mapInArrow(close, "term string").collect()
     counts.unpersist()
     model.known = frozenset(r.term for r in known)
 

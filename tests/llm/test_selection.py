@@ -24,6 +24,17 @@ def test_quotation_scores_lower_than_abuse():
     assert scorer.score(None) == scorer.score("")
 
 
+def test_many_terms_and_copies_leave_no_term_out(spark):
+    shared = " ".join(f"{k:04}" for k in range(2500))  # made-up words, in more toxic texts than the insult
+    copied = " ".join(f"c{k:03}" for k in range(50))
+    toxic = [f"{shared} {'idiot' if k < 30 else ''} number{k}" for k in range(40)] + [copied] * 60
+    rows = [(k, t, 1) for k, t in enumerate(toxic)] + [(1000 + k, f"a fine day {k}", 0) for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    terms = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).terms
+    assert "idiot" in terms
+    assert not any(t.startswith("c") for t in terms)
+
+
 def test_held_out_documents_are_judged_rightly(spark, data_root):
     found = jobs.toxic_documents(spark, f"{data_root}/sf0.1")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
