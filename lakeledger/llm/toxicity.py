@@ -241,7 +241,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, evidence: flo
         commonest = max((n for t, (n, _) in terms.items() if t.startswith(stem)), default=0)
         if r.odds >= 3 and r.toxic >= 1.5 * commonest and not any(stem.startswith(s) for s in stems):
             stems[stem] = r.odds
-    model = Model({t: w for t, (_, w) in terms.items() if not any(t.startswith(s) for s in stems)}, stems)
+    model = Model({t: w for t, (_, w) in terms.items()}, stems)  # terms with a stem too, for their misspelled forms
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = Automaton(model.terms, model.stems)

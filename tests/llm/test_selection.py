@@ -35,6 +35,15 @@ def test_many_terms_and_copies_leave_no_term_out(spark):
     assert not any(t.startswith("c") for t in terms)
 
 
+def test_terms_that_share_a_stem_are_found_misspelled(spark):
+    rows = [(k, f"{('idiot', 'idiots', 'idiotic')[k % 3]} {k}", 1) for k in range(90)] + [(100 + k, f"a fine day {k}", 0) for k in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    automaton = toxicity.Automaton(model.terms, model.stems, model.known)
+    assert "idi" in model.stems
+    assert automaton.match("ediot")[0] > 0 and automaton.match("ediot")[1]
+
+
 def test_held_out_documents_are_judged_rightly(spark, data_root):
     found = jobs.toxic_documents(spark, f"{data_root}/sf0.1")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
