@@ -16,7 +16,9 @@ from lakeledger.llm.shared import texts
 _TAG = re.compile(r"""</?([a-zA-Z][^\s/>]*)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+)>|</?([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""")
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW = frozenset("script style textarea title noscript template iframe svg math select button object".split())
+_RAW = frozenset("script style textarea title".split())
+_SKIPPED = frozenset("noscript template iframe svg math select button object".split())  # left out if they are closed
+_NESTED = frozenset("template svg math object".split())  # those that may hold their like
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
 _SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -30,6 +32,24 @@ _ASIDE_NAME = re.compile(
     r"recommended|newsletter|subscribe|signup|login|search|widget|skip-link|complementary|contentinfo|alert)(?:[-_][\w-]*)?(?=\s|$)", re.I)
 
 
+def _closed(html: str, name: str) -> dict[int, int]:
+    """Where each element of this name that has an end tag starts, and where it ends."""
+    out: dict[int, int] = {}
+    unclosed: list[int] = []
+    for m in re.finditer(rf"<(/?){name}(?=[\s/>])", html, re.I):
+        tag = _TAG.match(html, m.start())
+        if not tag:
+            break
+        if m[1]:
+            if unclosed:
+                out[unclosed.pop()] = tag.end()
+        elif html[tag.end() - 2] != "/":
+            if name not in _NESTED:
+                unclosed.clear()
+            unclosed.append(m.start())
+    return out
+
+
 class Page:
     """The elements of a page in document order: for each its tag, parent, and the text directly before, in and after its children."""
 
@@ -37,6 +57,7 @@ class Page:
         self.tag, self.parent, self.aside = ["body"], [0], [False]
         self.parts: list[tuple[int, str]] = []  # (element, text); a block's edge is a text of one space
         stack, at, end = [0], 0, len(html)
+        closed: dict[str, dict[int, int]] = {}
         while at < end:
             start = html.find("<", at)
             if start < 0:
@@ -52,7 +73,7 @@ class Page:
             m = _TAG.match(html, start)
             if not m:
                 letter = html[start + 1 : start + 2]
-                if letter.isalpha() or letter in ("/", "!"):  # a tag cut off by the end of the page
+                if letter.isascii() and letter.isalpha() or letter in ("/", "!"):  # a tag cut off by the end of the page
                     break
                 self.parts.append((stack[-1], "<"))
                 at = start + 1
@@ -66,6 +87,10 @@ class Page:
             elif name in _RAW:
                 close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
                 at = close.end() if close else end
+            elif name in _SKIPPED:
+                if name not in closed:
+                    closed[name] = _closed(html, name)
+                at = closed[name].get(start, at)
             elif name in ("html", "body", "head"):
                 continue
             else:

@@ -25,6 +25,16 @@ def test_main_text():
     assert len(extraction.main_text("<article>" + "<p>word " * 50_000)) == 50_000 * 5 - 1
 
 
+def test_text_after_odd_tags_is_kept():
+    pages = {
+        "<article>1 <é 2 <中文> 3": "1 <é 2 <中文> 3",
+        "<article>1 <svg/> 2 <math /> 3": "1 2 3",
+        "<article><button>1 <p>2</p> <select>3 <p>4</p> <object>5": "1 2 3 4 5",
+        "<article>1 <button>2 <button>no</button> <svg/> 3 <svg><svg>no</svg>no</svg> 4": "1 2 3 4",
+    }
+    assert {page: extraction.main_text(page) for page in pages} == pages
+
+
 def test_archives_return_what_was_written(spark):
     big = "é" * 600
     rows = [(1, "http://a", big), (2, None, big), (5, "http://b", big), (3, "u", "small"), (4, "u", "small"), (6, "u", None), (7, "u", "x\r\n\r\nWARC/1.1" * 90)]
