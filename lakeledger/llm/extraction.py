@@ -55,6 +55,7 @@ class Page:
 
     def __init__(self, html: str):
         self.tag, self.parent, self.aside = ["body"], [0], [False]
+        self.forms: list[int] = []  # those that are shown
         self.parts: list[tuple[int, str]] = []  # (element, text); a block's edge is a text of one space
         stack, at, end = [0], 0, len(html)
         closed: dict[str, dict[int, int]] = {}
@@ -112,6 +113,8 @@ class Page:
         self.parent.append(stack[-1])
         self.aside.append(hidden or inside or name in _ASIDE or (name not in _MAIN and bool(_ASIDE_NAME.search(names))))
         stack.append(len(self.tag) - 1)
+        if name == "form" and not hidden:
+            self.forms.append(stack[-1])
 
     def _imply(self, stack: list[int], names: set[str], scope: frozenset[str] | set[str]) -> None:
         """Close an open element that the next one ends without a tag."""
@@ -136,13 +139,28 @@ class Page:
                 return
 
     def drop_asides(self) -> None:
-        """Mark everything in menus, adverts, comments and the like, but never what holds an article."""
+        """Mark everything in menus, adverts, comments and the like, but never what holds an article.
+
+        Some sites put the whole page into a form. Where no element is named
+        as the article, a form with most of the page's text holds it.
+        """
         for k in range(len(self.tag) - 1, 0, -1):
             if self.tag[k] in _MAIN:
                 up = self.parent[k]
-                while up and self.tag[up] not in _ASIDE:
+                while up and (self.tag[up] not in _ASIDE or self.tag[up] == "form"):
                     self.aside[up] = False
                     up = self.parent[up]
+        if self.forms and _MAIN.isdisjoint(self.tag):
+            for k in self.forms:
+                self.aside[k] = False
+            chars = [0] * len(self.tag)
+            for k, text in self.parts:
+                chars[k] += len(text.strip())
+            for k in range(len(self.tag) - 1, 0, -1):
+                if not self.aside[k]:
+                    chars[self.parent[k]] += chars[k]
+            for k in self.forms:
+                self.aside[k] = 2 * chars[k] <= chars[0]
         for k in range(1, len(self.tag)):
             self.aside[k] = self.aside[k] or self.aside[self.parent[k]]
 

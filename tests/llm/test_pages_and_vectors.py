@@ -35,6 +35,15 @@ def test_text_after_odd_tags_is_kept():
     assert {page: extraction.main_text(page) for page in pages} == pages
 
 
+def test_forms_around_the_article_are_kept():
+    pages = {
+        "<form id=page><div class=menu>Menu</div><article><p>One</p><p>Two</p></article></form>": "One Two",
+        "<form id=page><div class=menu>Menu</div><div><p>One two three.</p><p>Four five six.</p></div></form><p>end</p>": "One two three. Four five six. end",
+        "<main><p>One</p></main><form>Your name and address, and all else that we ask</form>": "One",
+    }
+    assert {page: extraction.main_text(page) for page in pages} == pages
+
+
 def test_archives_return_what_was_written(spark):
     big = "é" * 600
     rows = [(1, "http://a", big), (2, None, big), (5, "http://b", big), (3, "u", "small"), (4, "u", "small"), (6, "u", None), (7, "u", "x\r\n\r\nWARC/1.1" * 90)]
