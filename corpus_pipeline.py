@@ -49,13 +49,13 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Adds ``shard``, ``part`` (a piece of a shard, sorted in one task) and
     ``place``. A document cut to meet its source's target holds its first words, joined by a space.
     """
-    draws = mixing.mix_sources(docs, jobs.alternating_weights, repeats=3).select("doc_id", "size", F.explode("draws").alias("draw"))
-    draws = draws.dropDuplicates(["doc_id", "draw"]).withColumnRenamed("doc_id", "drawn_id")
+    mixed = mixing.mix_sources(docs, jobs.alternating_weights, repeats=3, documents=True)
+    drawn = mixed.select("document.*", "size", F.explode("draws").alias("draw"))
     first = F.array_join(F.slice(F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), "[ \\t-\\r]+"), 1, F.col("draw.words").cast("int")), " ")
     text = F.when(F.col("draw.words") < F.col("size"), first).otherwise(F.col("text")).alias("text")
     place = F.col("draw.place")
-    copies = docs.join(draws, docs["doc_id"] == draws["drawn_id"]).select(
-        *[text if c == "text" else docs[c] for c in docs.columns],
+    copies = drawn.select(
+        *[text if c == "text" else c for c in docs.columns],
         F.col("draw.shard").alias("shard"), F.pmod(place, F.lit(64)).alias("part"), place.alias("place"))
     return _counted(copies).repartition("shard", "part").sortWithinPartitions("shard", "part", "place")
 

@@ -25,6 +25,17 @@ def sized(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, source string, size long")
 
 
+def _with_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``sized``, each with its document's columns in the struct ``document``."""
+
+    def count(column: pa.Array) -> pa.Array:
+        return pa.array([len(words(t)) for t in column.cast(pa.binary()).to_pylist()], pa.int64())
+
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+        F.arrow_udf(count, "long")("text").alias("size"), F.struct(*docs.columns).alias("document"))
+
+
 def targets(sizes: Sequence[int], weights: Sequence[float], total: float, repeats: float) -> list[float]:
     """Share ``total`` by weight, none above ``repeats`` times its size; the excess goes to the others by weight."""
     out, left = [0.0] * len(sizes), float(total)
@@ -62,7 +73,7 @@ def split_blocks(blocks: Sequence[int], shards: int, seed: int) -> np.ndarray:
 
 def mix_sources(
     docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]], repeats: int = 3, shards: int = 64,
-    blocks: int = 4096, seed: int = 7, most_sources: int = 100_000,
+    blocks: int = 4096, seed: int = 7, most_sources: int = 100_000, documents: bool = False,
 ) -> DataFrame:
     """Decide how many words of every document (``doc_id``, ``source``, ``text``) a mix takes, and where they go.
 
@@ -71,7 +82,8 @@ def mix_sources(
     more than ``repeats`` times over. Returns ``doc_id``, ``source``, ``size``,
     ``source_size``, ``target`` (words for the source) and ``draws``, an array with
     one element for each copy: ``shard``, ``place`` (its order within the
-    shard) and ``words`` (how many of its first words are taken).
+    shard) and ``words`` (how many of its first words are taken). With
+    ``documents``, the struct ``document`` holds the columns of ``docs`` too.
 
     Documents are dealt by hash into ``blocks`` blocks a source. A target is
     met by whole passes over the source and some blocks of one more pass; the
@@ -97,11 +109,16 @@ def mix_sources(
     plan = spark.createDataFrame(
         [(k, r.source, r["size"], float(t), p, max(0, x)) for k, (r, t, p, x) in enumerate(zip(totals, wanted, passes, rest))],
         "k int, source string, source_size long, target double, passes int, rest long")
-    placed = (
-        rows.alias("d").join(F.broadcast(plan).alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-        .select("doc_id", "d.source", "size", "source_size", "target", "passes", "rest", "k", F.xxhash64(F.lit(seed), "doc_id").alias("order"))
-        .withColumn("block", F.pmod("order", F.lit(blocks)).cast("int"))
-    )
+    more = ["document"] if documents else []
+
+    def place(rows: DataFrame, *others: str) -> DataFrame:
+        return (
+            rows.alias("d").join(F.broadcast(plan).alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+            .select("doc_id", "d.source", "size", "source_size", "target", "passes", "rest", "k", F.xxhash64(F.lit(seed), "doc_id").alias("order"), *others)
+            .withColumn("block", F.pmod("order", F.lit(blocks)).cast("int"))
+        )
+
+    placed = place(rows)
     before = F.sum("words").over(Window.partitionBy("k").orderBy("block")) - F.col("words")
     edges = (
         placed.where("rest > 0").groupBy("k", "rest", "block").agg(F.sum("size").alias("words"))
@@ -116,7 +133,7 @@ def mix_sources(
     shares = spark.createDataFrame(
         [(k, e, room, n, a, np.cumsum(quotas[:, k]).tolist()) for k, ((e, room), n, a) in enumerate(zip(edge, drawn, steps))],
         "k int, edge int, room long, drawn long, step long, bounds array<long>")
-    placed = placed.join(F.broadcast(shares), "k")
+    placed = (place(_with_documents(docs), *more) if documents else placed).join(F.broadcast(shares), "k")
     last = placed.where("block = edge")
     earlier = F.sum("size").over(Window.partitionBy("k").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1))
     last = last.withColumn("extra", F.greatest(F.lit(0), F.least("size", F.col("room") - F.coalesce(earlier, F.lit(0)))))
@@ -131,4 +148,4 @@ def mix_sources(
         )
 
     draws = F.filter(F.transform(F.sequence(F.lit(0), F.col("passes")), draw), lambda d: d["words"] > 0)
-    return last.unionByName(others).select("doc_id", "source", "size", "source_size", "target", draws.alias("draws"))
+    return last.unionByName(others).select("doc_id", "source", "size", "source_size", "target", draws.alias("draws"), *more)

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeledger.llm import decontamination, jobs, mixing, personal_data, toxicity
 
 
@@ -125,3 +126,10 @@ def test_mix_meets_its_targets(spark):
         target[r.source] = r.target
     assert all(abs(taken[s] - target[s]) <= 1 for s in target)
     assert mixing.mix_sources(docs.where(F.lit(False)), jobs.alternating_weights).collect() == []
+
+
+def test_mix_keeps_documents_without_id(spark):
+    rows = [(k, f"text {k}", "a") for k in range(20)] + [(None, "no id", "a"), (None, "no id either", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = corpus_pipeline.mix(spark, docs, "").collect()
+    assert sorted(r.text for r in found) == sorted(text for _, text, _ in rows)
