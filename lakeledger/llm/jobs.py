@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger import session
-from lakeledger.llm import decontamination, extraction, line_dedup, mixing, nearest, personal_data, simhash, substring_dedup, toxicity, warc
+from lakeledger.llm import (
+    decontamination, extraction, lexical_search, line_dedup, mixing, nearest, personal_data, sharding, simhash, substring_dedup, toxicity, warc)
 from lakeledger.llm.shared import table
 
 
@@ -88,3 +89,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [count(kind) for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(joined(rules), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), spark.read.parquet(f"{folder}/benchmark.parquet"), k=20)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of 24 shards holds each document, and where it would be with one more."""
+    dealt = sharding.assign_shards(table(spark, folder, "documents"), shards=24)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
