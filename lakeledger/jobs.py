@@ -13,6 +13,7 @@ on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeledger.plans import accounts, analytics, audits, customers
 from lakeledger.plans.model import GROUPS, MANIFEST, BankModel
@@ -294,27 +295,30 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- incremental daily runs -----------------------------------------------------------------
-# The run that stops between the clean and quarantine writes in the restart scenario.
-STOPPED_RUN = "2024-07-01T10:08:35+00:00"
+# In the restart scenario, the first run from then on that takes transactions stops between the clean and quarantine writes.
+STOP_FROM = "2024-07-01T10:08:35+00:00"
 
 
-def _daily_runs(spark: SparkSession, folder: str, stop_after_clean=()):
-    """The daily runs over the landed files, made once and shared by the jobs that report on them."""
+def _daily_runs(spark: SparkSession, folder: str, stop_from: str | None = None):
+    """The daily runs over the landed files, kept for all jobs that report on them; new files only add runs."""
     import os
+    from datetime import datetime, timezone
 
     from lakeledger.streaming.daily_runs import DailyRuns
 
     landed = {f: spark.read.parquet(os.path.join(folder, f"{s.table}.parquet")) for f, s in FEEDS.items()}
     manifest = spark.read.parquet(os.path.join(folder, "feed_files.parquet"))
-
-    def runs_in(root: str) -> DailyRuns:
-        store = TableStore(spark, root)
-        store.create_layers()
-        return DailyRuns(spark, landed, manifest, store, stop_after_clean=stop_after_clean)
-
-    name = "stopped_daily_runs" if stop_after_clean else "daily_runs"
-    store = TableStore(spark, store_folder(spark, "published", folder))
-    return runs_in(store.published("silver", name, _landed_state(spark, folder), lambda root: runs_in(root).run_all()))
+    store = TableStore(spark, store_folder(spark, "stopped_daily_runs" if stop_from else "daily_runs", folder))
+    runs = DailyRuns(spark, landed, manifest, store)
+    state = _landed_state(spark, folder)
+    if not store.in_state("bronze", "daily_runs", state):
+        if stop_from:
+            late = runs.files.where((F.col("feed") == "transactions") & (F.col("_run") >= F.lit(stop_from).cast("timestamp")))
+            stop = late.agg(F.unix_seconds(F.min("_run"))).first()[0]
+            runs.stop_after_clean = {datetime.fromtimestamp(stop, tz=timezone.utc)} if stop else set()
+        runs.run_all()
+        store.record_state("bronze", "daily_runs", state)
+    return runs
 
 
 def incremental_accounts_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,11 +333,13 @@ def incremental_fact_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     return _daily_runs(spark, folder).fact()
 
 
-def refresh_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    from datetime import datetime
+def incremental_refresh_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What each daily run added to each of the twenty tables."""
+    return _daily_runs(spark, folder).report()
+
 
-    runs = _daily_runs(spark, folder, stop_after_clean=[datetime.fromisoformat(STOPPED_RUN)])
-    return runs.final_tables("transactions")
+def refresh_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    return _daily_runs(spark, folder, stop_from=STOP_FROM).final_tables("transactions")
 
 
 def quarantine_recheck(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,16 +23,20 @@ def flag_reference(
     flag: str,
     carry: Sequence[str] = (),
     prefix: str = "_parent_",
+    as_of: str | None = None,
 ) -> DataFrame:
     """Add ``flag``: TRUE when ``fk`` equals a parent key; a NULL ``fk`` gives FALSE.
 
     ``carry`` names parent columns to bring along (as ``prefix + name``), so
-    a later enrichment needs no second join.
+    a later enrichment needs no second join. With ``as_of``, a time column
+    that both sides hold, only parents no later than the child count.
     """
-    key = f"{prefix}{pk}"
-    right = parent.select(F.col(pk).alias(key), *[F.col(c).alias(f"{prefix}{c}") for c in carry])
-    joined = child.join(right, fk == F.col(key), "left")
-    return joined.withColumn(flag, F.col(key).isNotNull()).drop(key)
+    key, since = f"{prefix}{pk}", f"{prefix}since"
+    times = [F.col(as_of).alias(since)] if as_of else []
+    right = parent.select(F.col(pk).alias(key), *[F.col(c).alias(f"{prefix}{c}") for c in carry], *times)
+    match = (fk == F.col(key)) & (F.col(since) <= F.col(as_of)) if as_of else fk == F.col(key)
+    joined = child.join(right, match, "left")
+    return joined.withColumn(flag, F.col(key).isNotNull()).drop(key, since)
 
 
 def enrich(facts: DataFrame, dim: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -51,3 +51,46 @@ def transaction_by_month(fact: DataFrame) -> DataFrame:
         F.max(m).alias("max_transaction_value"),
         F.min(m).alias("min_transaction_value"),
     )
+
+
+# ---- the same KPIs kept up to date: partial aggregates of new fact rows are merged into those stored ----------
+SINCE = "since"
+
+
+def month_parts(fact: DataFrame, time: str) -> DataFrame:
+    """Mergeable measures by month number and success; ``since`` is the earliest ``time`` of their rows."""
+    m = F.col("amount")
+    return fact.groupBy("transaction_month", "is_successful").agg(
+        F.count("transaction_id").alias("ids"), F.count(m).alias("amounts"), F.sum(m).alias("total"),
+        F.max(m).alias("highest"), F.min(m).alias("lowest"), F.min(time).alias(SINCE))
+
+
+def merge_months(parts: DataFrame, by: tuple[str, ...] = ("transaction_month", "is_successful")) -> DataFrame:
+    sums = [F.sum(c).alias(c) for c in ("ids", "amounts", "total")]
+    return parts.groupBy(*by).agg(*sums, F.max("highest").alias("highest"), F.min("lowest").alias("lowest"), F.min(SINCE).alias(SINCE))
+
+
+def flow_parts(fact: DataFrame, time: str) -> DataFrame:
+    """Mergeable sums per account; ``since`` is the earliest ``time`` of their rows."""
+    sums = [F.sum(F.when(cond, F.col("amount")).otherwise(F.lit(0.0))).alias(name) for name, cond in flow_buckets().items()]
+    return fact.groupBy("account_id").agg(*sums, F.min(time).alias(SINCE))
+
+
+def merge_flows(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("account_id").agg(*[F.sum(c).alias(c) for c in flow_buckets()], F.min(SINCE).alias(SINCE))
+
+
+def from_parts(months: DataFrame, flows: DataFrame) -> dict[str, DataFrame]:
+    """The four KPIs from merged parts, by table name."""
+    def value(prefix: str) -> list:
+        mean = (F.col("total") / F.nullif("amounts", F.lit(0))).alias(f"avg_{prefix}")
+        return [F.col("total").alias(f"total_{prefix}"), mean, F.col("highest").alias(f"max_{prefix}"), F.col("lowest").alias(f"min_{prefix}")]
+
+    whole = merge_months(successful(months), by=())
+    return {
+        "kpi_total_transaction_value": whole.select(*value("transaction_value")),
+        "kpi_total_transaction_count": whole.select(F.coalesce("ids", F.lit(0)).alias("total_successful_transaction")),
+        "kpi_account_outflow_inflow": flows.drop(SINCE),
+        "kpi_transaction_by_month": merge_months(months, by=("transaction_month",)).select(
+            "transaction_month", F.col("ids").alias("total_transaction"), *value("transaction_value")),
+    }

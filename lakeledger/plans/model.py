@@ -155,21 +155,22 @@ class BankModel:
         first = first_per_key(self.landed(feed), clean_key(spec), file_order(spec, upto))
         return clean_columns(first, spec)
 
-    def with_references(self, feed: str, rows: DataFrame, parents: dict[str, DataFrame] | None = None) -> DataFrame:
-        """Add the reference flags of a child feed against clean parents."""
+    def with_references(self, feed: str, rows: DataFrame, parents: dict[str, DataFrame] | None = None,
+                        as_of: str | None = None) -> DataFrame:
+        """Add the reference flags of a child feed against clean parents, by their times if ``as_of`` names those."""
         parents = parents or {}
 
         def parent(name: str) -> DataFrame:
             return parents[name] if name in parents else self.clean(name)
 
         if feed == "accounts":
-            rows = flag_reference(rows, F.col("customer_id"), parent("customers"), "customer_id", "is_valid_customer")
-            rows = flag_reference(rows, F.col("branch_id"), parent("branches"), "branch_id", "is_valid_branch")
+            rows = flag_reference(rows, F.col("customer_id"), parent("customers"), "customer_id", "is_valid_customer", as_of=as_of)
+            rows = flag_reference(rows, F.col("branch_id"), parent("branches"), "branch_id", "is_valid_branch", as_of=as_of)
         elif feed == "transactions":
             accounts = parent("accounts")
             rows = flag_reference(
                 rows, F.col("account_id"), accounts, "account_id", "is_valid_account",
-                carry=ACCOUNT_CARRY, prefix=PARENT,
+                carry=ACCOUNT_CARRY, prefix=PARENT, as_of=as_of,
             )
         return rows
 
@@ -177,10 +178,10 @@ class BankModel:
         return rules_for(feed, self.clock_date, self.finite_amounts)
 
     def judge(self, feed: str, rows: DataFrame, parents: dict[str, DataFrame] | None = None,
-              null_verdict: str | None = None) -> DataFrame:
+              null_verdict: str | None = None, as_of: str | None = None) -> DataFrame:
         """Reference checks, rule flags, verdict and reason for cleaned rows."""
         verdict = null_verdict or self.null_verdict
-        return evaluate_rules(self.with_references(feed, rows, parents), self.rules(feed), verdict)
+        return evaluate_rules(self.with_references(feed, rows, parents, as_of), self.rules(feed), verdict)
 
     def staged(self, feed: str, upto: str | None = None) -> DataFrame:
         if (feed, upto) not in self._staged:

@@ -92,6 +92,14 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(os.path.join(self.path(layer, name), f"{BATCH}={batch_id}"))
 
+    def record_state(self, layer: str, name: str, state: int) -> None:
+        """Note that ``name`` is complete for inputs in ``state``."""
+        self.overwrite(self.spark.createDataFrame([(state,)], "state long").coalesce(1), layer, f"_state_{name}")
+
+    def in_state(self, layer: str, name: str, state: int) -> bool:
+        log = f"_state_{name}"
+        return self.exists(layer, log) and not self.read(layer, log).where(F.col("state") == state).isEmpty()
+
     def published(self, layer: str, name: str, state: int, write: Callable[[str], None]) -> str:
         """The folder of the dataset as built from inputs in ``state``; ``write`` fills a new one if there is none.
 

@@ -1,24 +1,26 @@
-"""Incremental daily runs on Structured Streaming.
+"""The daily refresh, run by run, on Structured Streaming.
 
 A run happens every day at 10:08:35 UTC (and once more at the clock's time); it takes every landing file modified at or before its time that no
-earlier run took. Per run, in dependency order (customers, branches,
-accounts, transactions):
+earlier run took. ``advance`` carries out all runs that are due, in dependency order (customers, branches, accounts, transactions):
 
-1. the run's files are appended to bronze in their own batch folder;
+1. the new files are given their runs, which is written down first, and
+   appended to bronze in their own batch folder;
 2. a streaming query over the bronze folder (``trigger(availableNow)``,
    checkpointed) hands the new bronze rows to ``foreachBatch``;
-3. the batch is deduplicated first-wins in file order, keys judged by an
-   earlier batch are dropped (a null-safe anti-join against the stored
-   verdicts, which are the dedup state), the reference rules look at the
-   parent tables as committed by now, and the rules decide;
-4. the verdicts, the clean rows and the quarantined rows are written as
-   batch folders of their tables. A batch that fails half-way is replayed
+3. keys judged by an earlier batch are dropped (the dedup state is the
+   stream's), the first row of each new key in file order is kept, the reference rules
+   look at the parents that are clean as of the row's run, and the rules decide;
+4. the verdicts, the clean rows, the quarantined rows and the dimension rows are
+   written as batch folders of their tables. A batch that fails half-way is replayed
    by Spark with the same id and the same files, and its writes replace
-   the partial ones, so every key lands exactly once.
+   the partial ones, so every key lands exactly once;
+5. clean transactions are appended to the fact by a second streaming query into
+   Spark's Parquet file sink, whose commit log makes the append exactly-once;
+   their partial aggregates are merged into the stored KPIs.
 
-The fact is appended from the stored verdicts of clean transactions by a
-second streaming query into Spark's Parquet file sink, whose commit log
-makes the append exactly-once across restarts.
+Only new files are read, and only tables they touch are written to. As rows carry their
+run, several runs that are due together cost no more than one, and end as
+they would one by one. ``report`` tells what each run added.
 
 A verdict is never revisited: an account whose customer lands later stays
 quarantined (``quarantine_recheck`` lists such rows).
@@ -28,17 +30,18 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
-from datetime import datetime, time, timezone
-from functools import cached_property
+from datetime import datetime, time, timedelta, timezone
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 from pyspark.errors import StreamingQueryException
 
 from lakeledger.operators.dedup import first_per_key
 from lakeledger.operators.quality import REASON, VERDICT
-from lakeledger.plans import bronze, gold
+from lakeledger.plans import bronze, gold, kpis
+from lakeledger.plans.refresh import DATASETS, bronze_as_landed
 from lakeledger.plans.model import PARENT, BankModel, clean_columns, clean_key, file_order
 from lakeledger.plans.specs import FEED_ORDER, FEEDS
 from lakeledger.session import as_utc
@@ -51,6 +54,14 @@ FIRST_RUN = datetime(2023, 1, 1, 10, 8, 35, tzinfo=timezone.utc)
 JUDGED_AT = "judged_at"
 KEY = "_key"
 DAY = 86_400
+# Which run took which file, and which merged KPI parts count.
+_TAKEN, _MERGED = "_taken_files", "_kpi_versions"
+# The dimension that a feed's clean rows go to.
+_DIMENSIONS = {
+    "customers": ("gold_dim_customer", lambda rows, clock_date: gold.dim_customer(rows)),
+    "branches": ("gold_dim_branch", gold.dim_branch),
+    "accounts": ("gold_dim_account", gold.dim_account),
+}
 
 
 def _epoch(dt: datetime) -> int:
@@ -91,7 +102,11 @@ class DailyRuns:
     ``landed`` maps feed names to landed-line DataFrames (one row per CSV
     line with ``file_name`` and ``file_modified_at``); the run that takes a
     file follows from the file's own modification time. ``manifest`` gives
-    each landing file's path for the lineage columns.
+    each landing file's path for the lineage columns. A runner over the tables
+    of an earlier one goes on where that stopped.
+
+    ``stop_after_clean`` names runs that break off between writing clean and
+    quarantined transactions, to rehearse a restart.
     """
 
     def __init__(self, spark: SparkSession, landed: dict[str, DataFrame], manifest: DataFrame,
@@ -106,10 +121,7 @@ class DailyRuns:
         self.checkpoints = os.path.join(store.root, "_checkpoints")
         self.stop_after_clean = {t.astimezone(timezone.utc) for t in stop_after_clean}
         self._written: set[tuple[str, str]] = set()
-        # Bronze batches landed per feed and not yet validated (known while this runner lives).
-        self._unjudged: dict[str, list[int]] = {}
         self.run_time: datetime | None = None
-        self.run_index = -1
         self.stopped: list[datetime] = []
         self.interrupted: list[datetime] = []
 
@@ -118,66 +130,76 @@ class DailyRuns:
         """Each landing file of each feed with the run that takes it, from the landed rows themselves."""
         frames = []
         for feed, df in landed.items():
-            files = df.select("file_name", "file_modified_at").distinct()
+            files = df.groupBy("file_name").agg(F.min("file_modified_at").alias("file_modified_at"))
             frames.append(files.select(
-                F.lit(feed).alias("feed"), "file_name",
+                F.lit(feed).alias("feed"), "file_name", _instant(files, "file_modified_at").alias("modified_at"),
                 run_slot(_instant(files, "file_modified_at"), self.clock).alias("_run"),
             ))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    @cached_property
-    def schedule(self) -> dict[datetime, set[str]]:
-        """The runs that take at least one file, in order, with the feeds that have files for them."""
-        slots = self.files.where(F.col("_run").isNotNull()).select(F.unix_seconds("_run").alias("s"), "feed").distinct()
-        out: dict[datetime, set[str]] = {}
-        for r in slots.orderBy("s").collect():
-            out.setdefault(datetime.fromtimestamp(r.s, tz=timezone.utc), set()).add(r.feed)
-        return out
+        return reduce(DataFrame.unionByName, frames)
 
     def run_times(self) -> list[datetime]:
         """Runs that take at least one file (a run without new files changes nothing)."""
-        return list(self.schedule)
+        slots = self.files.where(F.col("_run").isNotNull()).select(F.unix_seconds("_run").alias("s")).distinct()
+        return [datetime.fromtimestamp(r.s, tz=timezone.utc) for r in slots.orderBy("s").collect()]
+
+    def taken(self) -> DataFrame | None:
+        """The files that runs have taken so far: ``feed``, ``file_name``, ``modified_at`` and ``judged_at``, the run."""
+        return self.store.read_batches("bronze", _TAKEN) if self._exists("bronze", _TAKEN) else None
+
+    def _take(self, until: datetime | None) -> None:
+        """Give the new files their runs and write that down, before anything is done with them."""
+        new, earlier = self.files.where(F.col("_run").isNotNull()), self.taken()
+        if until:
+            new = new.where(F.col("_run") <= F.timestamp_seconds(F.lit(_epoch(until))))
+        step, run = 0, F.col("_run")
+        if earlier is not None:
+            new = new.join(earlier.select("feed", "file_name"), ["feed", "file_name"], "left_anti")
+            last = earlier.agg(F.max(BATCH).alias("step"), F.unix_seconds(F.max(JUDGED_AT)).alias("run")).first()
+            step = last.step + 1
+            # A file older than the last run, but not seen by it, is for the run after that one.
+            after = F.timestamp_seconds(F.lit(last.run + 1))
+            run = F.coalesce(run_slot(F.greatest("modified_at", after), self.clock), run)
+        new = new.select("feed", "file_name", "modified_at", run.alias(JUDGED_AT))
+        if not new.isEmpty():
+            self.store.write_batch(new.coalesce(1), "bronze", _TAKEN, step)
 
+    # ---- steps -----------------------------------------------------------------------------
     def run_all(self) -> None:
-        for index, run_time in enumerate(self.run_times()):
-            self.run(run_time, index)
-
-    def run(self, run_time: datetime, index: int) -> None:
-        self.run_time, self.run_index = run_time, index
-        feeds_with_files = self.schedule.get(run_time, set())
-        validated = set()
+        """Carry out all runs that are due."""
+        for stop in sorted(self.stop_after_clean):
+            self.advance(stop - timedelta(seconds=1))
+            self.advance(stop)
+        self.advance()
+
+    def advance(self, until: datetime | None = None) -> None:
+        """Carry out the runs due ``until`` then, and finish what an earlier call left undone."""
+        self._take(until)
+        taken = self.taken()
+        if taken is None:
+            return
+        self.run_time = datetime.fromtimestamp(taken.agg(F.unix_seconds(F.max(JUDGED_AT))).first()[0], tz=timezone.utc)
         for feed in FEED_ORDER:
-            if feed in feeds_with_files:
-                self._land(feed)
-            if feed in feeds_with_files or self._pending(feed):
+            self._land(feed, taken)
+            if self._exists("bronze", bronze.bronze_name(feed)):
                 self._validate(feed)
-                validated.add(feed)
-        if "transactions" in validated and not self.stopped:
+        if not self.stopped:
             self._append_fact()
-
-    # ---- steps -----------------------------------------------------------------------------
-    def _land(self, feed: str) -> None:
-        """Append the lines of the run's files; their range of times is a filter that the scan can use."""
+            self._update_kpis()
+
+    def _land(self, feed: str, taken: DataFrame) -> None:
+        """Append the lines of the files taken and not landed yet; their earliest time is a filter that the scan can use."""
+        files, seen = taken.where(F.col("feed") == feed), bronze.loaded_files(self.store, feed)
+        files = files if seen is None else files.join(seen, "file_name", "left_anti")
+        due = files.agg(F.max(BATCH).alias("step"), F.unix_seconds(F.min("modified_at")).alias("since")).first()
+        if due.step is None:
+            return
         landed = self.landed[feed]
-        modified, kind = F.col("file_modified_at"), landed.schema["file_modified_at"].dataType
-
-        def at(moment: datetime) -> Column:
-            instant = F.timestamp_seconds(F.lit(_epoch(moment)))
-            return F.lit(f"{moment:%Y-%m-%d %H:%M:%S}").cast(kind) if isinstance(kind, TimestampNTZType) else instant
-
-        earlier = [t for t in self.schedule if t < self.run_time]
-        rows = landed.where(modified <= at(self.run_time))
-        rows = rows.where(modified > at(max(earlier))) if earlier else rows
-        columns = list(FEEDS[feed].raw_columns)
-        bronze.append_new_files(self.store, feed, rows, self.manifest, columns, self.run_index)
-        self._unjudged.setdefault(feed, []).append(self.run_index)
-
-    def _pending(self, feed: str) -> bool:
-        """A stopped batch of this feed waits to be replayed."""
-        return feed == "transactions" and bool(self.stopped)
+        kind = landed.schema["file_modified_at"].dataType
+        since = F.timestamp_seconds(F.lit(due.since))
+        if isinstance(kind, TimestampNTZType):
+            since = F.lit(f"{datetime.fromtimestamp(due.since, tz=timezone.utc):%Y-%m-%d %H:%M:%S}").cast(kind)
+        rows = landed.where(F.col("file_modified_at") >= since).join(files.select("file_name"), "file_name", "left_semi")
+        bronze.append_new_files(self.store, feed, rows, self.manifest, list(FEEDS[feed].raw_columns), due.step)
 
     def _validate(self, feed: str) -> None:
         """One checkpointed trigger of the feed's stream: new keys first, then judge and route them.
@@ -190,10 +212,7 @@ class DailyRuns:
         spec = FEEDS[feed]
         bronze_path = self.store.path("bronze", bronze.bronze_name(feed))
         source = self.spark.readStream.schema(bronze_schema(feed)).parquet(bronze_path)
-        new_keys = (
-            source.select(clean_key(spec).alias(KEY), F.col(BATCH).cast("long").alias(BATCH))
-            .dropDuplicates([KEY])
-        )
+        new_keys = source.select(clean_key(spec).alias(KEY), F.col(BATCH).cast("long").alias(BATCH)).dropDuplicates([KEY])
         query = (
             new_keys.writeStream.foreachBatch(lambda keys, batch_id: self._judge_batch(feed, keys, batch_id))
             .option("checkpointLocation", os.path.join(self.checkpoints, f"silver_{feed}"))
@@ -202,7 +221,6 @@ class DailyRuns:
         )
         try:
             query.awaitTermination()
-            self._unjudged.pop(feed, None)
             if feed == "transactions":
                 self.stopped.clear()
         except StreamingQueryException:
@@ -229,50 +247,52 @@ class DailyRuns:
         wanted = children.select(F.col(key).alias("_wanted")).where(F.col("_wanted").isNotNull()).distinct()
         return table.join(wanted, F.col(key) == F.col("_wanted"), "left_semi")
 
-    def verdicts(self, feed: str, before_batch: int | None = None) -> DataFrame | None:
+    def verdicts(self, feed: str) -> DataFrame | None:
         name = f"_verdicts_{feed}"
-        if not self._exists("silver", name):
-            return None
-        df = self.store.read_batches("silver", name)
-        if before_batch is not None:
-            df = df.where(F.col(BATCH).cast("long") < F.lit(before_batch))
-        return df.drop(BATCH)
+        return self.store.read("silver", name) if self._exists("silver", name) else None
 
     def _parents(self, feed: str) -> dict[str, DataFrame]:
-        """Clean parent tables as committed so far (empty before a parent's first run)."""
+        """Clean parents with the runs that found them so (empty before a parent's first run)."""
         parents = {}
         for p in FEEDS[feed].parents:
-            if self._exists("silver", f"silver_{p}"):
-                parents[p] = self.store.read("silver", f"silver_{p}")
-            else:
-                parents[p] = self.model.clean(p).limit(0)
+            judged = self.verdicts(p)
+            if judged is None:
+                judged = self.model.staged(p).withColumn(JUDGED_AT, F.lit(None).cast("timestamp")).limit(0)
+            parents[p] = judged.where(F.col(VERDICT)).select(*FEEDS[p].clean_columns, JUDGED_AT)
         return parents
 
     def _judge_batch(self, feed: str, keys: DataFrame, batch_id: int) -> None:
-        """Judge the rows of keys first seen in this micro-batch and write both tables."""
+        """Judge the rows of keys first seen in this micro-batch and write them to their tables."""
         spec = FEEDS[feed]
-        pending = self._unjudged.get(feed)
-        first_batch = min(pending) if pending else keys.agg(F.min(BATCH)).first()[0]
-        if first_batch is None:
+        newest = keys.persist().agg(F.max(BATCH)).first()[0]
+        if newest is None:
             return
-        bronze_rows = self.store.read_batches("bronze", bronze.bronze_name(feed)).where(
-            F.col(BATCH).cast("long") >= F.lit(first_batch)
-        )
-        rows = bronze_as_landed(bronze_rows.drop(BATCH)).withColumn(KEY, clean_key(spec))
+        log, stored_batches = f"_judged_{feed}", self.store.read_batches("bronze", bronze.bronze_name(feed))
+        rows = stored_batches.withColumn(BATCH, F.col(BATCH).cast("long"))
+        if self._exists("silver", log):  # bronze batches that earlier micro-batches have dealt with
+            done = self.store.read_batches("silver", log).where(F.col(BATCH) < F.lit(batch_id)).agg(F.max("bronze_batch")).first()[0]
+            rows = rows if done is None else rows.where(F.col(BATCH) > F.lit(done))
+        rows = bronze_as_landed(rows.drop(BATCH)).withColumn(KEY, clean_key(spec))
         fresh = rows.join(keys.select(F.col(KEY).alias("_new")), F.col(KEY).eqNullSafe(F.col("_new")), "left_semi")
         survivors = clean_columns(first_per_key(fresh.drop(KEY), clean_key(spec), file_order(spec)), spec)
+        runs = self.taken().where(F.col("feed") == feed).select("file_name", JUDGED_AT)
+        survivors = survivors.join(runs, "file_name")
         parents = {p: self._referenced(p, table, survivors) for p, table in self._parents(feed).items()}
-        # The time of the run that took the row's file, also when a later run finishes a stopped one.
-        judged = self.model.judge(feed, survivors, parents).withColumn(JUDGED_AT, run_slot(F.col("file_modified_at"), self.clock))
         name = f"_verdicts_{feed}"
-        self.store.write_batch(judged, "silver", name, batch_id)
+        self.store.write_batch(self.model.judge(feed, survivors, parents, as_of=JUDGED_AT), "silver", name, batch_id)
         self._written.add(("silver", name))
         stored = self.store.read_batch("silver", name, batch_id)
-        self.store.write_batch(self.model.clean_of(feed, stored), "silver", f"silver_{feed}", batch_id)
-        self._written.add(("silver", f"silver_{feed}"))
+        clean = self.model.clean_of(feed, stored)
+        self.store.write_batch(clean, "silver", f"silver_{feed}", batch_id)
         if feed == "transactions" and self.run_time in self.stop_after_clean and self.run_time not in self.stopped:
             raise RuntimeError(f"run {self.run_time} stopped between the clean and quarantine writes")
         self.store.write_batch(self.model.quarantine_of(feed, stored), "silver", f"silver_{feed}_quarantine", batch_id)
+        if feed in _DIMENSIONS:
+            table, rows_of = _DIMENSIONS[feed]
+            self.store.write_batch(rows_of(clean, self.model.clock_date), "gold", table, batch_id)
+        outcomes = stored.groupBy(JUDGED_AT, VERDICT).agg(F.count(F.lit(1)).alias("row_count"), F.lit(newest).alias("bronze_batch"))
+        self.store.write_batch(outcomes.coalesce(1), "silver", log, batch_id)
+        keys.unpersist()
 
     def _append_fact(self) -> None:
         name = "_verdicts_transactions"
@@ -290,6 +310,43 @@ class DailyRuns:
         )
         query.awaitTermination()
 
+    def _kpi_version(self) -> tuple[int, int] | None:
+        """Which version of the merged KPI parts counts, and the last batch of transactions in it."""
+        if not self.store.exists("gold", _MERGED):
+            return None
+        last = self.store.read_batches("gold", _MERGED).agg(F.max(F.struct("version", "batch")).alias("last")).first().last
+        return last.version, last.batch
+
+    def _kpi_parts(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """Two folders take turns, so that the version before stays whole while the next is written."""
+        months, flows = (self.store.path("gold", f"_{name}_{version % 2}") for name in ("kpi_months", "kpi_flows"))
+        return self.spark.read.parquet(months), self.spark.read.parquet(flows)
+
+    def _update_kpis(self) -> None:
+        """Merge the new fact rows' partial aggregates into those stored, and publish the KPIs from them."""
+        last, name = self._kpi_version(), "_verdicts_transactions"
+        version = last[0] + 1 if last else 0
+        if self._exists("silver", name):
+            judged = self.store.read_batches("silver", name)
+            newest = judged.agg(F.max(BATCH)).first()[0]
+            judged = judged.where(F.col(BATCH) > F.lit(last[1])) if last else judged
+        else:
+            newest, judged = -1, self.model.staged("transactions").withColumn(JUDGED_AT, F.lit(None).cast("timestamp")).limit(0)
+        if last and newest == last[1]:
+            return
+        new = judged.where(F.col(VERDICT)).select("*", F.month("transaction_date").alias("transaction_month"),
+                                                  (F.col("transaction_status") == "Completed").cast("int").alias("is_successful"))
+        months, flows = kpis.month_parts(new, JUDGED_AT), kpis.flow_parts(new, JUDGED_AT)
+        if last:
+            old = self._kpi_parts(last[0])
+            months, flows = kpis.merge_months(months.unionByName(old[0])), kpis.merge_flows(flows.unionByName(old[1]))
+        self.store.overwrite(months.coalesce(1), "gold", f"_kpi_months_{version % 2}")
+        self.store.overwrite(flows, "gold", f"_kpi_flows_{version % 2}")
+        for table, rows in kpis.from_parts(*self._kpi_parts(version)).items():
+            self.store.overwrite(rows, "gold", table)
+        record = self.spark.createDataFrame([(version, newest)], "version int, batch int")
+        self.store.write_batch(record.coalesce(1), "gold", _MERGED, version)
+
     # ---- results ---------------------------------------------------------------------------
     def outcomes(self, feed: str) -> DataFrame:
         spec = FEEDS[feed]
@@ -302,6 +359,35 @@ class DailyRuns:
         stored = self.spark.read.parquet(self.store.path("gold", "gold_fact_transactions"))
         return stored.select(*gold.FACT_COLUMNS)
 
+    def report(self) -> DataFrame:
+        """For each run that landed rows and each dataset: ``row_count`` after the run and ``rows_added`` by it."""
+        taken, added = self.taken(), []
+        if taken is None:
+            return self.spark.createDataFrame([], "run_at timestamp, dataset string, rows_added long, row_count long")
+        run = F.col(JUDGED_AT).alias("run_at")
+        for feed in FEED_ORDER:
+            sizes = bronze.file_sizes(self.store, feed)
+            if sizes is not None:
+                landed = taken.where(F.col("feed") == feed).join(sizes, "file_name")
+                added.append(landed.select(run, F.array(F.lit(bronze.bronze_name(feed))).alias("datasets"), "row_count"))
+            if self._exists("silver", f"_judged_{feed}"):
+                clean = [f"silver_{feed}", _DIMENSIONS[feed][0] if feed in _DIMENSIONS else "gold_fact_transactions"]
+                datasets = F.when(F.col(VERDICT), F.array(*map(F.lit, clean))).otherwise(F.array(F.lit(f"silver_{feed}_quarantine")))
+                added.append(self.store.read("silver", f"_judged_{feed}").select(run, datasets.alias("datasets"), "row_count"))
+        runs = taken.select(run).distinct()
+        months, flows = self._kpi_parts(self._kpi_version()[0])
+        months = kpis.merge_months(months, by=("transaction_month",))
+        for rows, table in ((months, "kpi_transaction_by_month"), (flows, "kpi_account_outflow_inflow")):
+            added.append(rows.select(F.col(kpis.SINCE).alias("run_at"), F.array(F.lit(table)).alias("datasets"), F.lit(1).alias("row_count")))
+        totals = F.array(F.lit("kpi_total_transaction_value"), F.lit("kpi_total_transaction_count"))
+        added.append(runs.agg(F.min("run_at").alias("run_at")).select("run_at", totals.alias("datasets"), F.lit(1).alias("row_count")))
+        sums = reduce(DataFrame.unionByName, added).select("run_at", F.explode("datasets").alias("dataset"), "row_count")
+        sums = sums.groupBy("run_at", "dataset").agg(F.sum("row_count").alias("rows_added"))
+        every = runs.select("run_at", F.explode(F.array(*[F.lit(name) for _, name in DATASETS])).alias("dataset"))
+        rows = every.join(sums, ["run_at", "dataset"], "left").withColumn("rows_added", F.coalesce("rows_added", F.lit(0)))
+        so_far = Window.partitionBy("dataset").orderBy("run_at")  # a row for each run
+        return rows.withColumn("row_count", F.sum("rows_added").over(so_far))
+
     def final_tables(self, feed: str) -> DataFrame:
         """Key, outcome and reason from the union of the final clean and quarantine tables."""
         spec = FEEDS[feed]
@@ -314,10 +400,6 @@ class DailyRuns:
         return clean.unionByName(rejected)
 
 
-def bronze_as_landed(df: DataFrame) -> DataFrame:
-    return df.drop("file_path", "ingestion_date").withColumnRenamed("update_date", "file_modified_at")
-
-
 def quarantine_recheck(runs: DailyRuns) -> DataFrame:
     """Rows quarantined only for a missing parent whose parent is clean after the final run."""
     customers = runs.store.read("silver", "silver_customers").select(F.col("customer_id").alias("_c"))
