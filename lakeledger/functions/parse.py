@@ -22,9 +22,9 @@ def to_double(c: Column) -> Column:
 
 
 def utc_timestamp(c: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` read as UTC, or ISO-8601 with an offset (``T`` and ``+05:30``)."""
+    """``yyyy-MM-dd HH:mm:ss`` read as UTC, or ISO-8601 with an offset (``T`` and ``+05:30``), perhaps with fractions of a second."""
     plain = F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
-    iso = F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    iso = F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))
     return F.coalesce(plain, iso)
 
 

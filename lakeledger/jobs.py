@@ -73,7 +73,7 @@ def silver_transactions_quarantine(spark: SparkSession, folder: str) -> DataFram
 
 
 def customer_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "silver", "customer_latest_upsert", audits.customer_latest_upsert(_model(spark, folder)))
+    return customers.keep_latest(_model(spark, folder), TableStore(spark, store_folder(spark, "customers", folder)))
 
 
 # ---- gold -----------------------------------------------------------------------------------

@@ -12,6 +12,8 @@ from lakeledger.operators.dedup import last_per_key
 from lakeledger.operators.quality import VERDICT
 from lakeledger.plans.model import BankModel
 from lakeledger.plans.specs import FEEDS
+from lakeledger.session import stored
+from lakeledger.sources.tables import BATCH, TableStore
 
 ATTRIBUTES = ("first_name", "last_name", "email", "phone", "address", "date_of_birth", "kyc_level")
 
@@ -71,3 +73,25 @@ def customer_retention_cohorts(m: BankModel) -> DataFrame:
     return counts.withColumn("cohort_size", size).select(
         "cohort_month", "months_since", "cohort_size", "active_customers",
         (F.col("active_customers") / F.col("cohort_size")).alias("retention_rate"))
+
+
+LATEST = "silver_customers_latest"
+
+
+def keep_latest(m: BankModel, store: TableStore) -> DataFrame:
+    """The stored table of each customer's last valid delivery, after the landing files it has not seen are put into it by key."""
+    spec, log = FEEDS["customers"], f"_applied_{LATEST}"
+    landed = m.landed("customers")
+    files = landed.select("file_name").distinct()
+    seen = store.read_batches("silver", log) if store.exists("silver", log) else None
+    files = stored(files if seen is None else files.join(seen, "file_name", "left_anti"))
+    if not files.isEmpty():
+        rows = landed.join(files, "file_name", "left_semi")
+        new = BankModel(m.spark, m.tables | {spec.table: rows}, clock=m.clock).deliveries("customers")
+        changes = new.where(F.col(VERDICT)).select(*spec.clean_columns, "_order")
+        store.upsert(changes, "silver", LATEST, key="customer_id", order="_order")
+        step = 0 if seen is None else seen.agg(F.max(BATCH)).first()[0] + 1
+        store.write_batch(files.coalesce(1), "silver", log, step)
+    if not store.exists("silver", LATEST):
+        return m.latest_customers().select(*spec.clean_columns).limit(0)
+    return store.read("silver", LATEST).select(*spec.clean_columns)

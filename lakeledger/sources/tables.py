@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from lakeledger.operators.dedup import last_per_key
+from lakeledger.session import stored
+
 LAYERS = ("bronze", "silver", "gold")
 BATCH = "_batch"
+BUCKET = "_bucket"
 
 
 def data_state(spark: SparkSession, paths: Sequence[str]) -> int:
@@ -92,6 +96,24 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(os.path.join(self.path(layer, name), f"{BATCH}={batch_id}"))
 
+    def upsert(self, changes: DataFrame, layer: str, name: str, key: str, order: str, buckets: int = 64) -> None:
+        """Put ``changes`` into the table by ``key``; of a key's rows, stored or new, the one largest by ``order`` stays.
+
+        The table lies in hash buckets of the key. Only buckets that get a
+        change are read and written again; the files of all others stay as they
+        are. Applying the same changes again, also after a stop midway, gives the same table.
+        """
+        bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+        changes = stored(last_per_key(changes, F.col(key), [F.col(order)]).withColumn(BUCKET, bucket))
+        touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]  # at most one row a bucket
+        if not touched:
+            return
+        if self.exists(layer, name):
+            kept = self.spark.read.parquet(self.path(layer, name)).where(F.col(BUCKET).isin(touched))
+            changes = stored(last_per_key(kept.unionByName(changes), F.col(key), [F.col(order)]))
+        writer = changes.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(BUCKET).parquet(self.path(layer, name))
+
     def record_state(self, layer: str, name: str, state: int) -> None:
         """Note that ``name`` is complete for inputs in ``state``."""
         self.overwrite(self.spark.createDataFrame([(state,)], "state long").coalesce(1), layer, f"_state_{name}")

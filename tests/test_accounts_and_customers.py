@@ -2,6 +2,7 @@
 
 import os
 import statistics
+import tempfile
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 import feeds
 from lakeledger.plans import accounts, analytics, audits, customers
 from lakeledger.plans.model import BankModel
+from lakeledger.sources.tables import TableStore
 
 
 def at(moment):
@@ -107,3 +109,23 @@ def test_cohorts(spark):
         transactions=feeds.rows("transactions", *[{"transaction_id": f"T{k}", "account_id": a, **at(t)} for k, (a, t) in enumerate(moves)]))
     got = sorted(tuple(r)[1:] for r in customers.customer_retention_cohorts(m).collect())
     assert got == [(0, 2, 2, 1.0), (2, 2, 1, 0.5)]
+
+
+def test_latest_customers_are_put_into_their_buckets(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    many = feeds.rows("customers", *[{"customer_id": f"C{k}"} for k in range(40)])
+    moved = feeds.rows("customers", {"customer_id": "C7", "address": "New Road", "file_name": "b.csv", "file_modified_at": datetime(2024, 5, 1)},
+                       {"customer_id": "C8", "email": "invalid", "file_name": "b.csv", "file_modified_at": datetime(2024, 5, 1)})
+    late = feeds.rows("customers", {"customer_id": "C7", "address": "Old Road", "file_name": "0.csv", "file_modified_at": datetime(2020, 1, 1)})
+
+    def apply(rows):
+        m = feeds.model(spark, customers=rows)
+        got, expected = customers.keep_latest(m, store), audits.customer_latest_upsert(m)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
+        return set(got.inputFiles())
+
+    first = apply(many)
+    second = apply(many + moved)
+    assert len(first) > 20 and len(first - second) == len(second - first) == 1
+    assert apply(many + moved) == second
+    apply(many + moved + late)

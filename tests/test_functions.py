@@ -29,6 +29,8 @@ def test_utc_timestamp_plain_and_iso_offset(spark):
     assert got[0] == datetime(2024, 1, 5, 10, 11, 12)
     assert got[1] == datetime(2024, 1, 5, 4, 41, 12)
     assert got[2:] == [None, None, None]
+    got = one(spark, ["2024-01-05T10:11:12.5+05:30", "2024-01-05T10:11:12.123456Z", "2024-01-05T10:11:12.+05:30"], utc_timestamp)
+    assert got == [datetime(2024, 1, 5, 4, 41, 12, 500_000), datetime(2024, 1, 5, 10, 11, 12, 123_456), None]
 
 
 def test_title_case_splits_on_spaces_only(spark):

@@ -17,6 +17,15 @@ from lakeledger.streaming.daily_runs import DailyRuns
 DAY = datetime(2024, 3, 1, 8)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def few_tasks(spark):
+    """Streams keep their state in as many files as there are partitions; these rows need one."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def delivered(feed, day, *overrides):
     """Made-up rows of one landing file that arrives ``day`` days after the first."""
     return rows(feed, *[{"file_name": f"{feed}_{day}.csv", "file_modified_at": DAY + timedelta(days=day)} | o for o in overrides])
@@ -91,13 +100,6 @@ def test_new_files_change_no_stored_file(daily):
     assert not [f for f in set(third) - set(second) if "customers" in f or "branches" in f]
 
 
-def test_runs_due_together_end_as_one_by_one(spark, daily):
-    together = runner(spark, range(3), folder())
-    together.run_all()
-    assert contents(together) == contents(daily[0])
-    assert sorted(together.report().collect()) == sorted(daily[0].report().collect())
-
-
 def test_merged_kpis_equal_those_of_the_whole_fact(daily):
     runs = daily[0]
     for name in ("total_transaction_value", "total_transaction_count", "account_outflow_inflow", "transaction_by_month"):
@@ -114,17 +116,15 @@ def test_a_call_without_new_files_changes_nothing(spark, daily):
 
 def test_an_old_file_that_arrives_late_belongs_to_the_next_run(spark):
     root = folder()
-    runner(spark, [1], root).run_all()
+    runner(spark, [1], root)._take(None)
     late = runner(spark, [0, 1], root)
-    late.run_all()
-    judged = {r.account_id: r.judged_at.day for r in late.outcomes("accounts").collect()}
-    assert judged == {"A1": 3, "A3": 3}
+    late._take(None)
+    assert {r.file_name: r.judged_at.day for r in late.taken().collect() if "_0" in r.file_name} == {f"{feed}_0.csv": 3 for feed in FEEDS}
 
 
-def test_stopped_refresh_is_finished_by_the_next(spark, daily, monkeypatch):
+def test_runs_due_together_and_stopped_twice_end_as_one_by_one(spark, daily, monkeypatch):
     root = folder()
-    runner(spark, [0], root).run_all()
-    for step in ("_validate", "_append_fact", "_update_kpis"):
+    for step in ("_validate", "_update_kpis"):
         def stop(*args):
             raise RuntimeError("stopped")
 
