@@ -4,72 +4,69 @@
 ``customer_feed``, ``branch_feed``, ``account_feed``, ``txn_feed``,
 ``feed_files`` and ``group_members``.
 
-The silver, gold and KPI jobs store their dataset under the workspace and return
-it as stored; as long as the landed files stay the same, a later call reads
-what is there. Reports return a lazy DataFrame: nothing runs until the caller acts
-on it.
+Each feed's judged rows, and the silver, gold and KPI datasets, are stored under the
+workspace; as long as the landed files and the rules stay the same, later calls and all
+reports read what is there. Reports are DataFrames that run when the caller acts on them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.plans import accounts, analytics, audits, customers
-from lakeledger.plans.model import GROUPS, MANIFEST, BankModel
+from lakeledger.plans import accounts, analytics, audits, customers, kpis
 from lakeledger.plans.specs import FEEDS
+from lakeledger.plans.stored import StoredModel, inputs_state
 from lakeledger.session import store_folder
-from lakeledger.sources.tables import TableStore, data_state
+from lakeledger.sources.tables import TableStore
 
 # The reader used by ``customer_dim_for_reader`` when none is given.
 DEFAULT_READER = "user002@corp.test"
 
 
-def _model(spark: SparkSession, folder: str) -> BankModel:
-    return BankModel.from_folder(spark, folder)
-
-
-def _landed_state(spark: SparkSession, folder: str) -> int:
-    return data_state(spark, [f"{folder.rstrip('/')}/{t}.parquet" for t in (*[s.table for s in FEEDS.values()], MANIFEST, GROUPS)])
+def _model(spark: SparkSession, folder: str) -> StoredModel:
+    return StoredModel.over(spark, folder, TableStore(spark, store_folder(spark, "published", folder)))
 
 
-def _published(spark: SparkSession, folder: str, layer: str, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Store a dataset for the landed files of ``folder`` and return it as stored."""
-    store = TableStore(spark, store_folder(spark, "published", folder))
-    return store.publish(rows, layer, name, _landed_state(spark, folder), partition_by)
+# ---- silver ---------------------------------------------------------------------------------
+def _silver(spark: SparkSession, folder: str, feed: str) -> tuple[DataFrame, DataFrame]:
+    """Write a feed's clean and quarantined rows from the same judged rows."""
+    m = _model(spark, folder)
+    return m.published("silver", f"silver_{feed}", m.clean(feed)), m.published("silver", f"silver_{feed}_quarantine", m.quarantine(feed))
 
 
-# ---- silver ---------------------------------------------------------------------------------
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "silver", "silver_customers", _model(spark, folder).clean("customers"))
+    return _silver(spark, folder, "customers")[0]
 
 
 def silver_customers_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "silver", "silver_customers_quarantine", _model(spark, folder).quarantine("customers"))
+    return _silver(spark, folder, "customers")[1]
 
 
 def silver_branches(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "silver", "silver_branches", _model(spark, folder).clean("branches"))
+    return _silver(spark, folder, "branches")[0]
 
 
 def silver_branches_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "silver", "silver_branches_quarantine", _model(spark, folder).quarantine("branches"))
+    return _silver(spark, folder, "branches")[1]
 
 
 def silver_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "silver", "silver_accounts", _model(spark, folder).clean("accounts"))
+    return _silver(spark, folder, "accounts")[0]
 
 
 def silver_accounts_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "silver", "silver_accounts_quarantine", _model(spark, folder).quarantine("accounts"))
+    return _silver(spark, folder, "accounts")[1]
 
 
 def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "silver", "silver_transactions", _model(spark, folder).clean("transactions"))
+    return _silver(spark, folder, "transactions")[0]
 
 
 def silver_transactions_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "silver", "silver_transactions_quarantine", _model(spark, folder).quarantine("transactions"))
+    return _silver(spark, folder, "transactions")[1]
 
 
 def customer_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +75,8 @@ def customer_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- gold -----------------------------------------------------------------------------------
 def gold_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "gold", "gold_dim_customer", _model(spark, folder).dim_customer())
+    m = _model(spark, folder)
+    return m.published("gold", "gold_dim_customer", m.dim_customer())
 
 
 def customer_dim_for_reader(spark: SparkSession, folder: str, reader: str = DEFAULT_READER) -> DataFrame:
@@ -86,31 +84,43 @@ def customer_dim_for_reader(spark: SparkSession, folder: str, reader: str = DEFA
 
 
 def gold_dim_branch(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "gold", "gold_dim_branch", _model(spark, folder).dim_branch())
+    m = _model(spark, folder)
+    return m.published("gold", "gold_dim_branch", m.dim_branch())
 
 
 def gold_dim_account(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "gold", "gold_dim_account", _model(spark, folder).dim_account())
+    m = _model(spark, folder)
+    return m.published("gold", "gold_dim_account", m.dim_account())
+
+
+def _fact(m: StoredModel) -> DataFrame:
+    return m.published("gold", "gold_fact_transactions", m.fact(), partition_by=("transaction_date",))
 
 
 def gold_fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "gold", "gold_fact_transactions", _model(spark, folder).fact(), partition_by=("transaction_date",))
+    return _fact(_model(spark, folder))
+
+
+def _kpi(spark: SparkSession, folder: str, name: str, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A KPI of the stored fact."""
+    m = _model(spark, folder)
+    return m.published("gold", name, measure(_fact(m)))
 
 
 def kpi_total_transaction_value(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "gold", "kpi_total_transaction_value", _model(spark, folder).kpi_total_transaction_value())
+    return _kpi(spark, folder, "kpi_total_transaction_value", kpis.total_transaction_value)
 
 
 def kpi_total_transaction_count(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "gold", "kpi_total_transaction_count", _model(spark, folder).kpi_total_transaction_count())
+    return _kpi(spark, folder, "kpi_total_transaction_count", kpis.total_transaction_count)
 
 
 def kpi_account_outflow_inflow(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "gold", "kpi_account_outflow_inflow", _model(spark, folder).kpi_account_outflow_inflow())
+    return _kpi(spark, folder, "kpi_account_outflow_inflow", kpis.account_outflow_inflow)
 
 
 def kpi_transaction_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "gold", "kpi_transaction_by_month", _model(spark, folder).kpi_transaction_by_month())
+    return _kpi(spark, folder, "kpi_transaction_by_month", kpis.transaction_by_month)
 
 
 # ---- reports on the fact and dimensions -----------------------------------------------------
@@ -252,7 +262,8 @@ def late_arriving_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "bronze", "schema_discovery", audits.schema_discovery(_model(spark, folder)))
+    m = _model(spark, folder)
+    return m.published("bronze", "schema_discovery", audits.schema_discovery(m))
 
 
 def header_drift_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,7 +321,7 @@ def _daily_runs(spark: SparkSession, folder: str, stop_from: str | None = None):
     manifest = spark.read.parquet(os.path.join(folder, "feed_files.parquet"))
     store = TableStore(spark, store_folder(spark, "stopped_daily_runs" if stop_from else "daily_runs", folder))
     runs = DailyRuns(spark, landed, manifest, store)
-    state = _landed_state(spark, folder)
+    state = inputs_state(spark, folder)
     if not store.in_state("bronze", "daily_runs", state):
         if stop_from:
             late = runs.files.where((F.col("feed") == "transactions") & (F.col("_run") >= F.lit(stop_from).cast("timestamp")))
@@ -377,7 +388,8 @@ def unusual_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "silver", "customer_history", customers.customer_history(_model(spark, folder)))
+    m = _model(spark, folder)
+    return m.published("silver", "customer_history", customers.customer_history(m))
 
 
 def fact_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
