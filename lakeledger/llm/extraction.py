@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -25,11 +26,18 @@ _SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 _SCOPE = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 _MAIN = frozenset(("article", "main"))
 _ASIDE = frozenset("nav footer aside form dialog menu".split())
-# Names that sites give to what surrounds an article; a class or id counts if it begins with one.
-_ASIDE_NAME = re.compile(
-    r"(?:^|\s)(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|side-?bar|menu|nav|navbar|navigation|"
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Names that sites give to what surrounds an article, and the endings that they add to them.
+_SURROUNDING = (
+    r"ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|side-?bar|menu|nav|navbar|navigation|"
     r"breadcrumbs?|pagination|pager|footer|site-header|page-header|masthead|topbar|comments?|disqus\w*|replies|respond|share|sharing|social|related|"
-    r"recommended|newsletter|subscribe|signup|login|search|widget|skip-link|complementary|contentinfo|alert)(?:[-_][\w-]*)?(?=\s|$)", re.I)
+    r"recommended|newsletter|subscribe|signup|login|search|widget|skip-link|complementary|contentinfo|alert")
+_ENDING = (
+    r"area|articles?|banner|bar|bars|block|box|buttons?|consent|container|content|footer|form|header|icons?|inner|items?|left|links?|list|media|menu|notice|"
+    r"outer|panel|popup|posts?|right|section|share|signup|slot|stories|thread|top|unit|widget|wrap|wrapper|\d+")
+# A class or id that is such a name is left out. One that only begins like it leaves the decision to the text's density.
+_ASIDE_NAME = re.compile(rf"(?:^|\s)(?:{_SURROUNDING})(?:[-_]+(?:{_ENDING}))*(?=\s|$)", re.I)
+_DOUBTFUL_NAME = re.compile(rf"(?:^|\s)(?:{_SURROUNDING})[-_]", re.I)
 
 
 def _closed(html: str, name: str) -> dict[int, int]:
@@ -55,6 +63,8 @@ class Page:
 
     def __init__(self, html: str):
         self.tag, self.parent, self.aside = ["body"], [0], [False]
+        self.doubtful: list[int] = []
+        self.open: Counter[str] = Counter()
         self.forms: list[int] = []  # those that are shown
         self.parts: list[tuple[int, str]] = []  # (element, text); a block's edge is a text of one space
         stack, at, end = [0], 0, len(html)
@@ -108,32 +118,44 @@ class Page:
         found = {a[1].lower(): a[2] or a[3] or a[4] or "" for a in _ATTRIBUTE.finditer(attributes)} if attributes else {}
         names = f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}"
         hidden = "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "").lower()
-        inside = name == "header" and not any(self.tag[k] in _MAIN for k in stack)
+        outside = name == "header" and not any(self.open[m] for m in _MAIN)
+        named = name not in _MAIN and name not in _HEADINGS
         self.tag.append(name)
         self.parent.append(stack[-1])
-        self.aside.append(hidden or inside or name in _ASIDE or (name not in _MAIN and bool(_ASIDE_NAME.search(names))))
+        self.aside.append(hidden or outside or name in _ASIDE or (named and bool(_ASIDE_NAME.search(names))))
         stack.append(len(self.tag) - 1)
+        self.open[name] += 1
+        if named and _DOUBTFUL_NAME.search(names):
+            self.doubtful.append(stack[-1])
         if name == "form" and not hidden:
             self.forms.append(stack[-1])
 
     def _imply(self, stack: list[int], names: set[str], scope: frozenset[str] | set[str]) -> None:
         """Close an open element that the next one ends without a tag."""
+        if not any(self.open[name] for name in names):
+            return
         for k in range(len(stack) - 1, 0, -1):
             tag = self.tag[stack[k]]
             if tag in names:
                 self.parts.append((stack[k], " "))
-                del stack[k:]
+                self._leave(stack, k)
                 return
             if tag in scope:
                 return
 
+    def _leave(self, stack: list[int], k: int) -> None:
+        self.open.subtract(self.tag[e] for e in stack[k:])
+        del stack[k:]
+
     def _close(self, stack: list[int], name: str) -> None:
+        if not self.open[name]:
+            return
         for k in range(len(stack) - 1, 0, -1):
             tag = self.tag[stack[k]]
             if tag == name:
                 if name not in _INLINE:
                     self.parts.append((stack[k], " "))
-                del stack[k:]
+                self._leave(stack, k)
                 return
             if name in _INLINE and tag not in _INLINE:
                 return
@@ -201,6 +223,10 @@ def main_text(html: str | None) -> str:
     the core. The smallest density on the way from there to the body is the
     threshold by which its neighbours along that way still belong to the text.
     A core inside an ``article`` or ``main`` element stands for that whole element.
+
+    Elements with the name of a menu, an advert or the like are left out, headings
+    excepted. One whose name only begins so (``related-work``) is left out if
+    it has less than half the core's density.
     """
     if not html:
         return ""
@@ -211,6 +237,10 @@ def main_text(html: str | None) -> str:
     path, whole = [core], None
     while path[-1]:
         path.append(page.parent[path[-1]])
+    if page.doubtful:
+        poor = {k for k in page.doubtful if 2 * density[k] < density[core]}.difference(path)
+        for k in range(1, len(sums)):
+            page.aside[k] = page.aside[k] or k in poor or page.aside[page.parent[k]]
     for k in path:
         if page.tag[k] in _MAIN:
             whole = k

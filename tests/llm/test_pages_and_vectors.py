@@ -3,6 +3,7 @@
 import hashlib
 import io
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -35,6 +36,35 @@ def test_text_after_odd_tags_is_kept():
     assert {page: extraction.main_text(page) for page in pages} == pages
 
 
+def test_names_that_only_begin_like_those_of_menus_are_kept():
+    text = "<p>Some long text of the page, with words. And a second sentence, as long as this.</p>"
+    pages = {
+        f"<article>{text}<h2 id=related-work>Related work</h2>{text}<h2 id='comments'>Comments</h2>{text}</article>": ("Related work", "Comments"),
+        f"<article>{text}<h2 id='comments-on-method'>On the method</h2>{text}<section class='social-history'>{text}</section></article>": ("On the method",),
+        f"<div>{text}{text}</div><div class='related-work'>{text}{text}</div>": (),
+    }
+    for page, headings in pages.items():
+        found = extraction.main_text(page)
+        assert found.count("second sentence") == page.count("second sentence") and all(h in found for h in headings)
+    left_out = f"<article>{text}<div class='comment-list'>{text}</div><div class='promo-of-week'><a href=x>Buy</a></div></article><div class=ad>{text}</div>"
+    assert extraction.main_text(left_out) == extraction.main_text(f"<article>{text}")
+
+
+def test_density_finds_the_article_without_names(monkeypatch):
+    links = "".join(f"<li><a href=/{k}>Topic {k}</a></li>" for k in range(12))
+    text = "<p>Some long text of the page, with words.</p><p>More of it here, and more again.</p>"
+    page = f"<div><ul>{links}</ul></div><div>{text}</div>"
+    assert extraction.main_text(page) == "Some long text of the page, with words. More of it here, and more again."
+    monkeypatch.setattr(extraction.Page, "densities", lambda self: ([1.0] * len(self.tag), [1.0] * len(self.tag)))
+    assert "Topic 3" in extraction.main_text(page)
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    start = time.process_time()
+    assert extraction.main_text("<div>a</section>" * 80_000).count("a") == 80_000
+    assert time.process_time() - start < 20
+
+
 def test_forms_around_the_article_are_kept():
     pages = {
         "<form id=page><div class=menu>Menu</div><article><p>One</p><p>Two</p></article></form>": "One Two",
