@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from lakeledger.llm.shared import texts
 
-_WORD = re.compile(r"\w+")
+# Scripts written without spaces (Thai to Lao, Khmer, kana and ideographs) count each character as a word.
+_UNSPACED = "\u0e00-\u0eff\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
 _BASE = 0x9E3779B97F4A7C15
 _SCHEMA = "doc_id long, item_id long, matched_words long, item_words long, coverage double"
 
@@ -91,16 +93,20 @@ def tile(item: np.ndarray, doc: np.ndarray, shortest: int) -> list[tuple[int, in
 
 
 class Items:
-    """One bounded block of benchmark items, indexed by their seeds of ``shortest`` words."""
+    """One bounded block of benchmark items, indexed by their seeds of ``shortest`` words; those with fewer, by all their words."""
 
-    def __init__(self, rows: list[tuple[int, str | None]], shortest: int):
+    def __init__(self, rows: list[tuple[int, str | None]], shortest: int, fewest: int):
         self.shortest = shortest
         self.vocabulary: dict[str, int] = {}
         self.items = []
+        self.short: dict[int, dict[int, list[int]]] = {}  # by number of words and hash
         for item_id, text in rows:
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in tokens(text)]
             if len(ids) >= shortest:
                 self.items.append((item_id, np.array(ids, np.int64)))
+            elif len(ids) >= fewest:
+                whole = int(Rolling(np.array(ids, np.int64)).windows(len(ids))[0])
+                self.short.setdefault(len(ids), {}).setdefault(whole, []).append(item_id)
         seeds = [Rolling(ids).windows(shortest) for _, ids in self.items]
         owner = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds]).astype(np.int64)
         place = np.concatenate([np.arange(len(s)) for s in seeds]) if seeds else owner
@@ -113,23 +119,28 @@ class Items:
         get = self.vocabulary.get
         doc = np.array([get(w, 0) for w in tokens(text)], np.int64)
         k = self.shortest
+        whole = []
+        for length, held in self.short.items():
+            hashes = Rolling(doc).windows(length)
+            found = np.unique(hashes[np.isin(hashes, np.array(list(held), np.uint64))])
+            whole += [(item_id, length, length) for h in found.tolist() for item_id in held[h]]
         unknown = np.r_[0, np.cumsum(doc == 0)]
         known = np.flatnonzero(unknown[k:] == unknown[:-k]) if len(doc) >= k else []
         if not len(known):
-            return []
+            return whole
         hashes = np.unique(Rolling(doc).windows(k)[known])
         start, stop = np.searchsorted(self.seed, hashes, "left"), np.searchsorted(self.seed, hashes, "right")
         count = stop - start
         at = np.repeat(start - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
         if not len(at):
-            return []
+            return whole
         order = np.lexsort((self.place[at], self.owner[at]))
         owner, place = self.owner[at][order], self.place[at][order]
         step = np.r_[np.diff(place), k]
         last = np.r_[owner[1:] != owner[:-1], True]
         reach = np.where(last, k, np.minimum(step, k))
         heads = np.flatnonzero(np.r_[True, last[:-1]])
-        out = []
+        out = whole
         for which, most in zip(owner[heads].tolist(), np.add.reduceat(reach, heads).tolist()):
             item_id, ids = self.items[which]
             if most >= coverage * len(ids):  # the seeds cover enough of it; tiles may cover less
@@ -152,26 +163,28 @@ def _blocks(benchmark: DataFrame, size: int) -> Iterator[list[tuple[int, str | N
         yield block
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, coverage: float = 0.8, block_chars: int = 16_000_000) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, coverage: float = 0.8, fewest: int = 3,
+                 block_chars: int = 16_000_000) -> DataFrame:
     """Pairs of a document (``doc_id``, ``text``) and a benchmark item (``item_id``, ``text``) that it contains.
 
     An item is contained if disjoint passages of at least ``shortest`` words
     that it shares with the document make up at least ``coverage`` of its
-    words, in whatever order they stand. Returns ``doc_id``, ``item_id``,
+    words, in whatever order they stand. An item of fewer than ``shortest`` words must
+    stand in the document whole. Returns ``doc_id``, ``item_id``,
     ``matched_words``, ``item_words`` and ``coverage``.
 
     Items are sent to all tasks in blocks of ``block_chars`` characters, so
     a benchmark of any size is searched with bounded memory: one scan of the documents
     for each block, and no shuffle. Case and punctuation do not count.
 
-    Null or empty texts match nothing, nor do items shorter than ``shortest``
-    words. Rows that lack an id are left out; repeated rows are all reported.
+    Null or empty texts match nothing, nor do items of fewer than ``fewest``
+    words, which many texts hold by chance. Rows that lack an id are left out; repeated rows are all reported.
     """
     context = docs.sparkSession.sparkContext
     source = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = None
     for rows in _blocks(benchmark, block_chars):
-        items = context.broadcast(Items(rows, shortest))
+        items = context.broadcast(Items(rows, shortest, fewest))
 
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             for batch, column in texts(batches):

@@ -42,7 +42,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its words a mix of all sources takes, repeats included."""
     mixed = mixing.mix_sources(table(spark, folder, "documents"), alternating_weights, repeats=3)
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["words"])
-    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.transform("draws", lambda d: d["shard"]).alias("shards"))
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:

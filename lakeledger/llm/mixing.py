@@ -33,7 +33,7 @@ def _with_documents(docs: DataFrame) -> DataFrame:
 
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        F.arrow_udf(count, "long")("text").alias("size"), F.struct(*docs.columns).alias("document"))
+        F.arrow_udf(count, "long")("text").alias("size"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], total: float, repeats: float) -> list[float]:
@@ -147,5 +147,6 @@ def mix_sources(
             F.when(turn < F.col("passes"), F.col("size")).otherwise(F.col("extra")).cast("long").alias("words"),
         )
 
-    draws = F.filter(F.transform(F.sequence(F.lit(0), F.col("passes")), draw), lambda d: d["words"] > 0)
+    # The tree's quotas decide: a block that no shard draws is not in the mix.
+    draws = F.filter(F.transform(F.sequence(F.lit(0), F.col("passes")), draw), lambda d: (d["words"] > 0) & (d["shard"] < shards))
     return last.unionByName(others).select("doc_id", "source", "size", "source_size", "target", draws.alias("draws"), *more)

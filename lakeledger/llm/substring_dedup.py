@@ -22,7 +22,7 @@ def _word_hashes(text: bytes | None) -> np.ndarray:
 
 def _gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit polynomial hash of every ``length`` consecutive words."""
-    n = len(hashes) - length + 1
+    n = max(0, len(hashes) - length + 1)
     out = np.zeros(n, dtype=np.uint64)
     for k in range(length):
         out *= _BASE
@@ -57,13 +57,14 @@ def anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
 
 
 def _earliest(*keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order by the keys, then position, and whether each row in that order is the first of its keys."""
+    """An order by the keys, then position, and whether each row in that order is at the first place with its keys."""
     order = np.lexsort((start, doc, *reversed(keys)))
     new = np.zeros(len(order), bool)
     new[:1] = True
     for key in keys:
         new[1:] |= key[order[1:]] != key[order[:-1]]
-    return order, new
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    return order, (doc[order] == doc[first]) & (start[order] == start[first])
 
 
 def _gathered(rows: list[tuple[np.ndarray, ...]], types: tuple) -> list[np.ndarray]:
@@ -95,6 +96,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Only the first row of the current span waits until the next row shows
     whether its seed occurs elsewhere, so a seed may have any number of rows.
     """
+    first = (0, 0)  # where the current span stood first; a repeated row of that document is no other place
     held = None  # the last first-of-its-span row: (anchor, doc, start, windows), and whether its seed has other spans
     last = (None, None)
     for batch in batches:
@@ -105,7 +107,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, span, doc, start, windows = (longs(batch, c) for c in ("anchor", "span", "doc_id", "start", "windows"))
         same_anchor = np.r_[last[0] == anchor[0], anchor[1:] == anchor[:-1]] & ~settled
         same_span = same_anchor & np.r_[last[1] == span[0], span[1:] == span[:-1]]
-        repeated = settled | same_span
+        begun = np.maximum.accumulate(np.where(same_span, -1, np.arange(n)))
+        first_doc, first_start = (np.where(begun < 0, f, x[begun]) for f, x in zip(first, (doc, start)))
+        repeated = settled | same_span & ((doc != first_doc) | (start != first_start))
         firsts = np.flatnonzero(~repeated)
         # A first row is unclear if the first row before or after it has the same seed.
         joined = same_anchor[firsts]
@@ -119,7 +123,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             k = firsts[-1]
             held = (doc[k], start[k], windows[k], bool(unclear[-1]))
         if not settled[-1]:
-            last = (anchor[-1], span[-1])
+            last, first = (anchor[-1], span[-1]), (first_doc[-1], first_start[-1])
         yield _marks(out)
     if held is not None and held[3]:
         yield _marks([(np.array([held[0]]), np.array([held[1]]), np.array([held[2]]), np.zeros(1, bool))])
@@ -142,6 +146,7 @@ def _extend(window: int) -> Callable:
             for doc, text, spans in zip(batch.column("doc_id").to_pylist(), column, batch.column("spans").to_pylist()):
                 seeds = _gram_hashes(_word_hashes(text), window // 2).view(np.int64)
                 at = np.unique(np.concatenate([np.arange(s["start"], s["start"] + s["windows"]) for s in spans]))
+                at = at[at + tail < len(seeds)]
                 rows.append((seeds[at], seeds[at + tail], np.full(len(at), doc, np.int64), at))
             head, rest, doc, at = _gathered(rows, (np.int64,) * 4)
             order, new = _earliest(head, rest, doc=doc, start=at)
@@ -161,8 +166,8 @@ def _remove(window: int) -> Callable:
                 w = words(text)
                 edge = np.zeros(len(w) + 1, np.int64)
                 for s in spans or ():
-                    edge[s["start"]] += 1
-                    edge[s["start"] + s["windows"] + window - 1] -= 1
+                    edge[min(len(w), s["start"])] += 1
+                    edge[min(len(w), s["start"] + s["windows"] + window - 1)] -= 1
                 gone = np.cumsum(edge[:-1]) > 0
                 totals.append(len(w))
                 removed.append(int(gone.sum()))
@@ -197,8 +202,9 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     each shuffle, so a passage in a third of all documents sends one row per
     batch, and the comparison reads its rows as a stream.
 
-    Null and empty texts have no words. Rows without a ``doc_id`` are left out;
-    a ``doc_id`` must not repeat with different texts.
+    Null and empty texts have no words. Rows without a ``doc_id`` are left out.
+    A row that repeats another is the same document, not a copy: both keep the same words. Rows with
+    one ``doc_id`` and different texts lose the places that either has to lose.
     """
     source = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     marks = _ordered(source.mapInArrow(_winnow(window), _ANCHORS))

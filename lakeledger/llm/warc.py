@@ -78,13 +78,14 @@ def write_archives(pages: DataFrame, folder: str, shortest: int = 1000, archive_
     returned (column ``path``). ``folder`` must be one that all executors share.
 
     A null html is stored as an empty payload, a null url as an empty one.
-    Rows without a ``page_id`` are left out.
+    Rows without a ``page_id`` are left out; rows that repeat one are each archived with their own content.
     """
     source = pages.where("page_id is not null").select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    digests = source.select("page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("size")).where(F.col("size") >= shortest)
+    source = source.withColumn("digest", F.sha1("html"))
+    digests = source.where(F.octet_length("html") >= shortest).select("page_id", "digest")
     kept = digests.groupBy("digest").agg(F.max("page_id").alias("kept"), F.min("page_id").alias("low")).where("kept != low")
-    refers = digests.join(kept, "digest").where("page_id != kept").select("page_id", F.col("kept").alias("refers_to")).distinct()
+    refers = digests.join(kept, "digest").where("page_id != kept").select("page_id", "digest", F.col("kept").alias("refers_to")).distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(folder)
@@ -106,7 +107,7 @@ def write_archives(pages: DataFrame, folder: str, shortest: int = 1000, archive_
             out.close()
         yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string())], ["path"])
 
-    return cut(source.join(refers, "page_id", "left").mapInArrow(run, "path string"))
+    return cut(source.join(refers, ["page_id", "digest"], "left").mapInArrow(run, "path string"))
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:

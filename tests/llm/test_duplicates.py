@@ -47,6 +47,13 @@ def test_passages_equal_a_scan_in_document_order(spark, rows):
     assert sum(n for _, _, n in expected.values()) > 1000
 
 
+def test_repeated_rows_are_not_copies_of_themselves(spark):
+    text = " ".join(f"w{k}" for k in range(30))
+    rows = [(1, text), (1, text), (2, f"own {text}"), (2, f"own {text}"), (3, "a b"), (3, f"{text} c")]
+    found = substring_dedup.remove_repeats(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in found) == [(1, 30, 0), (1, 30, 0), (2, 31, 30), (2, 31, 30), (3, 2, 2), (3, 31, 30)]
+
+
 def test_lines_equal_a_plain_version_and_keep_other_columns(spark):
     rows = [(1, "Shared line here\nown"), (2, "x\n shared LINE here \r\nshared line here\n"), (3, None), (4, ""), (5, "short\nÉa shared line"), (6, "short\néa shared line"), (None, "shared line here")]
     found = line_dedup.dedup_lines(documents(spark, rows))

@@ -87,6 +87,14 @@ def test_archives_return_what_was_written(spark):
     assert warc.read_archives(warc.write_archives(pages.where(F.lit(False)), folder)).collect() == []
 
 
+def test_pages_that_share_an_id_keep_their_own_content(spark):
+    rows = [(1, "u", "a" * 2000), (2, "u", "a" * 2000), (1, "u", "b" * 2000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    records = warc.read_archives(warc.write_archives(pages, "file://" + tempfile.mkdtemp(prefix="run-", dir="/tmp"))).collect()
+    got = sorted((r.page_id, r.record_type, r.payload and bytes(r.payload)[:1]) for r in records)
+    assert got == [(1, "response", b"b"), (1, "revisit", None), (2, "response", b"a")]
+
+
 def test_broken_archives_are_errors():
     data = warc.record(1, "u", b"payload", hashlib.sha1(b"payload").hexdigest(), None)
     assert [body for _, body in warc.read_records(io.BytesIO(data * 3))] == [b"payload"] * 3

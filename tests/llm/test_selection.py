@@ -101,6 +101,15 @@ def test_reordered_benchmark_items_are_found(spark):
     assert decontamination.contaminated(docs, items.where(F.lit(False))).collect() == []
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    question = "中国最长的河流是哪一条河它流经多少个省份和自治区请回答"
+    texts = {1: f"前面的话。{question}后面的话。", 2: "the answer is forty two indeed", 3: "the answer was forty two", 4: "河流很长"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(1, question), (2, "Answer is: forty two!"), (3, "the answer"), (4, "is forty two")], "item_id long, text string")
+    found = decontamination.contaminated(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.coverage) for r in found} == {(1, 1, 1.0), (2, 2, 1.0), (2, 4, 1.0)}
+
+
 def test_targets_share_the_excess_by_weight():
     assert mixing.targets([10, 100, 890], [1, 2, 3], 1000, 3) == pytest.approx([30, 300, 670])
     assert mixing.targets([0, 5], [1, 1], 5, 3) == pytest.approx([0, 5])
@@ -128,6 +137,62 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.where(F.lit(False)), jobs.alternating_weights).collect() == []
 
 
+def test_only_blocks_that_shards_draw_are_in_the_mix(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, "some words", "a") for k in range(50)], "doc_id long, text string, source string")
+    split = mixing.split_blocks
+    monkeypatch.setattr(mixing, "split_blocks", lambda blocks, shards, seed: split(blocks, shards, seed) // 2)
+    taken = sum(d.words for r in mixing.mix_sources(docs, jobs.alternating_weights, blocks=256).collect() for d in r.draws)
+    assert 0 < taken < 80
+
+
+CLASHING = ["size", "draw", "part", "shard", "place", "score", "n_lines", "n_dropped", "document", "drawn", "component_id"]
+
+
+@pytest.fixture(scope="module")
+def corpus(spark, tmp_path_factory):
+    """A made-up folder of documents with many columns, nulls, copies and repeated rows, one stage's input and output after the other."""
+    folder = str(tmp_path_factory.mktemp("corpus"))
+    rng = random.Random(8)
+    prose = lambda n: " ".join(rng.choices([f"w{k}" for k in range(3000)], k=n))
+    item, copied = prose(30), prose(200)
+    texts = [f"{prose(60)}\na line that all share\n{prose(20)}" for _ in range(60)]
+    texts += [f"you idiot {prose(30)}" for _ in range(40)] + [copied.replace(" ", "\n", k) for k in (1, 2, 3)] + [f"{prose(50)} {item}", None, "", "twice", "twice"]
+    ids = [*range(len(texts) - 2), 500, 500]
+    rows = [(i, t, f"s{k % 3}" if k % 10 else None, *[f"{c}{k}" for c in CLASHING]) for k, (i, t) in enumerate(zip(ids, texts))] + [
+        (None, "no id", "s1", *CLASHING)]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"{c} string" for c in CLASHING)
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/documents.parquet")
+    labels = [(k, int((t or "").startswith("you idiot"))) for k, t in enumerate(texts[:100])]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return folder
+
+
+def test_every_stage_does_its_work_and_keeps_other_columns(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    columns, source = docs.columns, {r["size"]: r for r in docs.collect()}
+    kept = []
+    for name, stage in corpus_pipeline.STAGES:
+        stage(spark, docs, corpus).write.parquet(f"{corpus}/{name}")
+        docs = spark.read.parquet(f"{corpus}/{name}")
+        assert docs.columns[:len(columns)] == columns
+        kept.append(docs.collect())
+        assert all(r[c] == source[r["size"]][c] for r in kept[-1] for c in ["doc_id", "source", *CLASHING])
+    toxic, lines, near, leaks, mixed = kept
+    assert {r.doc_id for r in toxic} == {None, 500, *range(106)} - set(range(60, 100))
+    assert [r.doc_id for r in lines if "all share" in r.text] == [0] and len(lines) == len(toxic)
+    assert {100, 101, 102} & {r.doc_id for r in near} == {100} and {None, 500, 0, 59, 103, 104} <= {r.doc_id for r in near}
+    assert {r.doc_id for r in near} - {r.doc_id for r in leaks} == {103}
+    texts = {r["size"]: r.text for r in leaks}
+    assert len(mixed) > 40 and all(r.text == texts[r["size"]] for r in mixed) and docs.columns[-1] == "drawn_"
+
+
+def test_stages_take_empty_tables(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, corpus).collect() == []
+
+
 def test_mix_keeps_documents_without_id(spark):
     rows = [(k, f"text {k}", "a") for k in range(20)] + [(None, "no id", "a"), (None, "no id either", "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
