@@ -192,14 +192,27 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_weights(sums: np.ndarray, toxic: np.ndarray, importance: np.ndarray, strength: float = 1.0) -> np.ndarray:
-    """Logistic regression by Newton steps, drawn towards the prior weights by ``strength``."""
+    """Logistic regression by Newton steps, drawn towards the prior weights by ``strength``.
+
+    A step that would raise the loss is halved until it does not, so the weights converge from any start.
+    """
     prior = np.array(list(_PRIOR.values()))
+
+    def loss(weights: np.ndarray) -> float:
+        score = sums @ weights
+        return importance @ (np.logaddexp(0, score) - toxic * score) + strength / 2 * ((weights - prior) ** 2).sum()
+
     weights = prior.copy()
-    for _ in range(25):
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(sums @ weights, -30, 30)))
         slope = sums.T @ (importance * (toxic - p)) - strength * (weights - prior)
-        curve = (sums * (importance * p * (1 - p) + 1e-9)[:, None]).T @ sums + strength * np.eye(len(prior))
-        weights = weights + np.linalg.solve(curve, slope)
+        curve = (sums * (importance * p * (1 - p))[:, None]).T @ sums + strength * np.eye(len(prior))
+        step, now = np.linalg.solve(curve, slope), loss(weights)
+        while loss(weights + step) > now and np.abs(step).max() > 1e-9:
+            step = step / 2
+        weights = weights + step
+        if np.abs(step).max() <= 1e-9:
+            break
     return weights
 
 

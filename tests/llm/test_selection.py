@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,17 @@ def test_quotation_scores_lower_than_abuse():
     assert scorer.score(None) == scorer.score("")
 
 
+def test_weights_converge_on_texts_of_any_length():
+    rng = np.random.default_rng(3)
+    toxic = (np.arange(4000) % 3 == 0).astype(float)
+    sums = rng.exponential(1.0, (4000, len(toxicity._PRIOR))) * rng.choice([0.01, 1, 300], (4000, 1)) * (0.05 + toxic[:, None])
+    sums[:, 0] = 1
+    weights = toxicity.fit_weights(sums, toxic, np.ones(4000))
+    p = 1 / (1 + np.exp(-np.clip(sums @ weights, -30, 30)))
+    slope = sums.T @ (toxic - p) - (weights - np.array(list(toxicity._PRIOR.values())))
+    assert np.abs(slope).max() < 1e-3 * len(toxic)
+
+
 def test_many_terms_and_copies_leave_no_term_out(spark):
     shared = " ".join(f"{k:04}" for k in range(2500))  # made-up words, in more toxic texts than the insult
     copied = " ".join(f"c{k:03}" for k in range(50))
