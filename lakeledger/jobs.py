@@ -16,11 +16,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.plans import accounts, analytics, audits, customers, kpis
+from lakeledger.plans import accounts, amended, analytics, audits, customers, kpis, outlook
 from lakeledger.plans.specs import FEEDS
 from lakeledger.plans.stored import StoredModel, inputs_state
 from lakeledger.session import store_folder
-from lakeledger.sources.tables import TableStore
+from lakeledger.sources.tables import TableStore, data_state
 
 # The reader used by ``customer_dim_for_reader`` when none is given.
 DEFAULT_READER = "user002@corp.test"
@@ -398,3 +398,42 @@ def fact_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_retention_cohorts(_model(spark, folder))
+
+
+def account_monthly_balances(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.account_monthly_balances(_model(spark, folder))
+
+
+def same_person_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.same_person_customers(_model(spark, folder))
+
+
+def monthly_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.monthly_restatements(_model(spark, folder))
+
+
+def quiet_account_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.quiet_account_forecast(_fact(_model(spark, folder)))
+
+
+# ---- later decisions ------------------------------------------------------------------------
+def refresh_after_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the reviewers' decisions to all tables, in a store of their own; returns the released records."""
+    path = f"{folder.rstrip('/')}/review_decisions.parquet"
+    base, store = _model(spark, folder), TableStore(spark, store_folder(spark, "reviewed", folder))
+    reviewed = amended.ReviewedModel(base, spark.read.parquet(path), store, base.state ^ data_state(spark, [path]))
+    reviewed.publish_all()
+    return reviewed.released()
+
+
+def withdraw_landing_file(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """Take a landing file out of all tables, in a store of their own; returns the records that changed.
+
+    By default it is the second account file to land.
+    """
+    base = _model(spark, folder)
+    file_name = file_name or amended.second_file(base.landed("accounts"))
+    store = TableStore(spark, store_folder(spark, "withdrawn", f"{folder} {file_name}"))
+    left = amended.WithdrawnModel(base, file_name, store, base.state)
+    left.publish_all()
+    return left.report

@@ -49,6 +49,34 @@ def account_statement(m: BankModel) -> DataFrame:
         F.round(F.col("balance_before") + F.col("moved"), 2).alias("balance"))
 
 
+def account_monthly_balances(m: BankModel) -> DataFrame:
+    """Per account and month up to the clock, what its end-of-day balances were.
+
+    A balance holds from the day of its entry to the day before the next one with entries, so
+    months are put together from such stretches, not from single days. The months of
+    an account have no gaps; in its first, days before the first entry do not count.
+    """
+    now = int(m.clock.timestamp() * 1_000_000)
+    end = F.date_from_unix_date(F.lit(-(-now // DAY)))  # the first day that has not begun
+    at = F.unix_micros("transaction_timestamp")
+    day = F.date_from_unix_date(((at - F.pmod(at, F.lit(DAY))) / DAY).cast("int")).alias("day")
+    entries = account_statement(m).where(at < now)
+    days = entries.groupBy("account_id", day).agg(F.max_by("balance", "entry_no").alias("balance"))
+    until = F.coalesce(F.lead("day").over(Window.partitionBy("account_id").orderBy("day")), end)
+    months = F.sequence(F.trunc("day", "month"), F.trunc(F.date_sub("until", 1), "month"), F.expr("interval 1 month"))
+    parts = days.withColumn("until", until).withColumn("month", F.explode(months))
+    first, last = F.greatest("day", "month"), F.least("until", F.add_months("month", 1))
+    parts = parts.select("account_id", "month", "balance", first.alias("day"), F.datediff(last, first).alias("days"))
+    found = parts.groupBy("account_id", "month").agg(
+        (F.sum(F.col("balance") * F.col("days")) / F.sum("days")).alias("mean"), F.min("balance").alias("lowest_balance"),
+        F.max("balance").alias("highest"), F.max_by("balance", "day").alias("closing_balance"),
+        F.sum(F.when(F.col("balance") < 0, F.col("days")).otherwise(0)).cast("int").alias("overdrawn_days"))
+    unchanged = F.col("lowest_balance") == F.col("highest")  # then the mean is that balance to the last digit
+    return found.select(
+        "account_id", "month", F.when(unchanged, F.col("lowest_balance")).otherwise(F.col("mean")).alias("average_balance"),
+        "lowest_balance", "closing_balance", "overdrawn_days")
+
+
 def _moments(column: str, over: WindowSpec | None = None) -> Column:
     """Count, mean and sum of squared distances from the mean; NULLs do not count."""
     n, mean, spread = F.count(column), F.avg(column), F.var_pop(column)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeledger.functions.parse import utc_instant
+from lakeledger.operators.components import connected_components
 from lakeledger.operators.dedup import last_per_key
 from lakeledger.operators.quality import VERDICT
 from lakeledger.plans.model import BankModel
@@ -75,6 +76,25 @@ def customer_retention_cohorts(m: BankModel) -> DataFrame:
         (F.col("active_customers") / F.col("cohort_size")).alias("retention_rate"))
 
 
+def same_person_customers(m: BankModel) -> DataFrame:
+    """Customer ids that shared an e-mail address or phone at any time, directly or through others.
+
+    Valid deliveries count, also those that a later one replaced. Phones are compared by their
+    last ten digits; ids that differ only in surrounding spaces belong together too. Each id is linked to the
+    smallest one with the same contact, so a contact of very many customers costs one link for each of them.
+    """
+    valid = m.deliveries("customers").where(F.col(VERDICT))
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    contacts = {"email": F.col("email"), "phone": F.when(F.length(digits) >= 10, F.right(digits, F.lit(10))), "id": F.trim("customer_id")}
+    contacts = F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in contacts.items()])
+    held = stored(valid.select("customer_id", F.explode(contacts).alias("contact")).where("contact.value is not null").distinct())
+    first = held.groupBy("contact").agg(F.min("customer_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = connected_components(held.join(first, "contact").select("customer_id", "first"))
+    sizes = found.groupBy("root").agg((F.count(F.lit(1)) + 1).alias("group_size"))
+    members = found.unionByName(sizes.select(F.col("root").alias("node"), "root"))
+    return members.join(sizes, "root").select(F.col("node").alias("customer_id"), F.col("root").alias("group_id"), "group_size")
+
+
 LATEST = "silver_customers_latest"
 
 

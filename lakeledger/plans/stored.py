@@ -7,9 +7,10 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeledger.plans import kpis
 from lakeledger.plans.gold import FACT_COLUMNS
 from lakeledger.plans.model import GROUPS, MANIFEST, BankModel
-from lakeledger.plans.specs import FEEDS
+from lakeledger.plans.specs import FEED_ORDER, FEEDS
 from lakeledger.sources.tables import TableStore, data_state
 
 
@@ -63,3 +64,17 @@ class StoredModel(BankModel):
     def published(self, layer: str, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """``rows`` as a stored dataset."""
         return self.store.publish(rows, layer, name, self.state, partition_by)
+
+    def publish_all(self) -> None:
+        """Bring every silver, gold and KPI dataset up to date; after a stop, go on with those that are missing."""
+        for feed in FEED_ORDER:
+            self.published("silver", f"silver_{feed}", self.clean(feed))
+            self.published("silver", f"silver_{feed}_quarantine", self.quarantine(feed))
+        self.published("gold", "gold_dim_customer", self.dim_customer())
+        self.published("gold", "gold_dim_branch", self.dim_branch())
+        self.published("gold", "gold_dim_account", self.dim_account())
+        fact = self.published("gold", "gold_fact_transactions", self.fact(), partition_by=("transaction_date",))
+        self.published("gold", "kpi_total_transaction_value", kpis.total_transaction_value(fact))
+        self.published("gold", "kpi_total_transaction_count", kpis.total_transaction_count(fact))
+        self.published("gold", "kpi_account_outflow_inflow", kpis.account_outflow_inflow(fact))
+        self.published("gold", "kpi_transaction_by_month", kpis.transaction_by_month(fact))
