@@ -6,7 +6,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lakeledger.llm import components, line_dedup, simhash, substring_dedup
+from lakeledger.llm import line_dedup, simhash, substring_dedup
+from lakeledger.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, pos string, N_Lines string"
@@ -92,7 +93,7 @@ def test_bit_sliced_pairs_equal_all_pairs(radius):
 
 def test_components_of_chains_rings_and_loops(spark):
     links = [(k, k + 1) for k in range(10, 40)] + [(1, 2), (2, 3), (3, 1), (7, 7), (50, 51), (50, 51), (-4, 60)]
-    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     roots = {r.node: r.root for r in found}
     assert roots == {**{k: 10 for k in range(11, 41)}, 2: 1, 3: 1, 51: 50, 60: -4}
 
