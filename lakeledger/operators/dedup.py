@@ -10,6 +10,9 @@ and never lands whole in one task. The sorts run in generated code.
 ``order`` must be a total order on the rows that matter: ties are broken by
 the raw column values, so only identical rows can tie, and they are
 interchangeable.
+
+``first_of_mostly_single`` gives the rows of ``first_per_key`` for large tables
+in which most keys come once: only rows whose key may come again are shuffled and sorted.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANK = "_dedup_rank"
+# Size of the bitmaps that mark keys: at most 16 MB, however many keys there are.
+FILTER_BITS = 1 << 27
 
 
 def _pick(df: DataFrame, key: Column, order: Sequence[Column]) -> DataFrame:
@@ -37,6 +42,42 @@ def last_per_key(df: DataFrame, key: Column, order: Sequence[Column]) -> DataFra
     return _pick(df, key, [c.desc_nulls_last() for c in order])
 
 
+def split_by_hashes(df: DataFrame, key: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose key is surely not among some keys, and all others, without a shuffle of ``df``.
+
+    ``hashes`` has the ``xxhash64`` of those keys as its only column. They are marked in bitmaps
+    that every task gets; the second part also holds the few rows that only share a bit with a marked key.
+    """
+    def place(value: Column) -> Column:
+        return F.pmod(value, F.lit(FILTER_BITS))
+
+    marked = place(F.col(hashes.columns[0]))
+    marks = hashes.select(F.bitmap_bucket_number(marked).alias("_bucket"), F.bitmap_bit_position(marked).alias("bit"))
+    marks = marks.repartition("_bucket").groupBy("_bucket").agg(F.bitmap_construct_agg("bit").alias("_bits"))
+    own = place(F.xxhash64(key))
+    bit = F.bitmap_bit_position(own)
+    byte = F.conv(F.hex(F.substr("_bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    rows = df.join(F.broadcast(marks), F.bitmap_bucket_number(own) == F.col("_bucket"), "left")
+    return rows.where(~found).select(*df.columns), rows.where(found).select(*df.columns)
+
+
+def split_repeated(df: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key comes once, and all others, with every row of a repeated key among them.
+
+    Only hashes of the keys are shuffled. A few rows of single keys may be among the others. ``df``
+    is read once more for each part, so it should be a stored table.
+    """
+    hashes = df.select(F.xxhash64(key).alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    return split_by_hashes(df, key, hashes.where("n > 1").select("hash"))
+
+
+def first_of_mostly_single(df: DataFrame, key: Column, order: Sequence[Column]) -> DataFrame:
+    """The rows of ``first_per_key``; those whose key comes once are neither shuffled nor sorted."""
+    single, repeated = split_repeated(df, key)
+    return single.unionByName(first_per_key(repeated, key, order))
+
+
 def upsert_latest(target: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The target table after applying ``changes``: per key, the row largest by ``order`` wins.
 

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from lakeledger.operators import Rule, evaluate_rules, first_per_key, flag_reference, last_per_key
 from lakeledger.operators.aggregates import bucket_sums, side_by_side, summarize
+from lakeledger.operators.dedup import first_of_mostly_single, split_repeated
 
 
 def test_first_and_last_per_key_with_null_keys_and_ties(spark):
@@ -60,3 +61,20 @@ def test_enrich_keeps_unmatched_facts(spark):
     dim = spark.createDataFrame([("a1", "c1", "Savings")], "account_id string, customer_id string, account_type string")
     got = {r.tid: (r.customer_id, r.account_type) for r in enrich(facts, dim, "account_id", ["customer_id", "account_type"]).collect()}
     assert got == {"t1": ("c1", "Savings"), "t2": (None, None)}
+
+
+def test_splitting_by_repetition_loses_no_row_and_keeps_repeated_keys_together(spark):
+    df = spark.range(4000).select(F.when(F.col("id") >= 100, F.col("id") % 3500).cast("string").alias("k"), F.col("id").alias("seq"))
+    single, repeated = split_repeated(df, F.col("k"))
+    assert single.unionByName(repeated).exceptAll(df).isEmpty() and single.count() + repeated.count() == 4000
+    assert single.groupBy("k").count().where("count > 1").isEmpty()
+    assert single.select("k").intersect(repeated.select("k")).isEmpty()
+    assert single.count() > 2900  # nearly all keys that come once are told apart
+    first = first_of_mostly_single(df, F.col("k"), [F.col("seq")])
+    assert sorted(first.collect(), key=str) == sorted(first_per_key(df, F.col("k"), [F.col("seq")]).collect(), key=str)
+
+
+def test_rows_with_a_single_key_are_not_sorted_for_the_first_of_each_key(spark):
+    df = spark.range(1000).select(F.col("id").alias("k"), F.lit("text").alias("v"))
+    plan = first_of_mostly_single(df, F.col("k"), [F.col("v")])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Union") < plan.index("Window")
