@@ -84,7 +84,7 @@ class TableStore:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+        writer.parquet(self.path(layer, name), compression="zstd")
         if partition_by and not self.exists(layer, name):  # no rows, hence no partition: keep the schema
             df.limit(0).write.mode("overwrite").parquet(self.path(layer, name))
 
@@ -94,7 +94,7 @@ class TableStore:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(os.path.join(self.path(layer, name), f"{BATCH}={batch_id}"))
+        writer.parquet(os.path.join(self.path(layer, name), f"{BATCH}={batch_id}"), compression="zstd")
 
     def upsert(self, changes: DataFrame, layer: str, name: str, key: str, order: str, buckets: int = 64) -> None:
         """Put ``changes`` into the table by ``key``; of a key's rows, stored or new, the one largest by ``order`` stays.
@@ -144,9 +144,9 @@ class TableStore:
         """Store ``df``, unless it is stored for this ``state`` of its inputs, and return it as stored."""
         def write(folder: str) -> None:
             if partition_by:
-                df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
+                df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder, compression="zstd")
             else:
-                df.write.parquet(folder)
+                df.write.parquet(folder, compression="zstd")
 
         return self.spark.read.schema(df.schema).parquet(self.published(layer, name, state, write)).select(*df.columns)
 
