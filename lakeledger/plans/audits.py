@@ -198,8 +198,9 @@ def account_status_changes(m: BankModel) -> DataFrame:
 
 
 def transaction_corrections(m: BankModel) -> DataFrame:
+    """Only keys delivered again can have a second version, so all others are left out first."""
     spec = FEEDS["transactions"]
-    rows = clean_columns(m.landed("transactions").withColumn("_order", _order_struct("transactions")), spec)
+    rows = clean_columns(m.landed_again("transactions")[1].withColumn("_order", _order_struct("transactions")), spec)
     rows = rows.where(F.col("transaction_id").isNotNull())
     content = F.struct(*[F.col(c) for c in spec.raw_columns])
     version = F.struct(F.col("file_name").alias("f"), F.col("transaction_status").alias("s"), F.col("amount").alias("a"))
@@ -247,11 +248,15 @@ def blocked_customer_updates(m: BankModel) -> DataFrame:
 
 
 def exact_duplicate_rows(m: BankModel) -> DataFrame:
+    """Only rows whose content may come again are grouped by it; each of the others counts as one."""
     frames = []
     for f in FEED_ORDER:
         spec = FEEDS[f]
-        pairs = m.landed(f).groupBy(*spec.raw_columns, "file_name").agg(F.count(F.lit(1)).alias("n"))
-        per_content = pairs.groupBy(*spec.raw_columns).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"))
+        single, repeated = split_repeated(m.landed(f), F.struct(*spec.raw_columns))
+        pairs = repeated.groupBy(*spec.raw_columns, "file_name").agg(F.count(F.lit(1)).alias("n"))
+        per_content = pairs.groupBy(*spec.raw_columns).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files")).select("n", "files")
+        one = F.lit(1).cast("long")
+        per_content = per_content.unionByName(single.select(one.alias("n"), one.alias("files")))
         totals = per_content.agg(
             F.sum("n").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_content"), F.sum("files").alias("pairs")
         )
