@@ -93,6 +93,15 @@ def test_withdrawing_no_file_or_an_unknown_one_changes_nothing(spark, tmp_path):
         assert left.fact().count() == 1
 
 
+def test_rows_a_withdrawn_file_can_change_are_told_apart(spark, tmp_path):
+    customers = feeds.rows("customers", {}, {"customer_id": "C2", "file_name": "bad.csv"}, {"customer_id": None, "file_name": "bad.csv"})
+    left = WithdrawnModel(feeds.model(spark, customers=customers), "bad.csv", TableStore(spark, str(tmp_path)), 1)
+    rows = spark.createDataFrame([("C1",), ("C1",), ("C2",), ("C3",), (None,)], "customer_id string")
+    same, changed = left.split_touched("customers", rows, F.col("customer_id"))
+    assert sorted(r[0] for r in same.collect()) == ["C1", "C1", "C3"]
+    assert {r[0] for r in changed.collect()} == {"C2", None} and changed.count() == 2
+
+
 def test_later_delivery_takes_the_place_of_a_withdrawn_one(spark, tmp_path):
     customers = feeds.rows("customers", {"file_name": "bad.csv", "first_name": "wrong"},
                            {"file_name": "later.csv", "file_modified_at": feeds.T0.replace(day=2)}, {"customer_id": "C2", "file_name": "bad.csv"})
