@@ -47,7 +47,8 @@ def fact_customer_as_of(fact: DataFrame, history: DataFrame) -> DataFrame:
 
     A transaction before the first version takes the first. The join is on the
     customer, so adaptive execution can split a customer with very many
-    transactions; the periods leave one version for each row.
+    transactions; the periods leave one version for each row. The versions are hashed
+    per partition, so the transactions are not sorted.
     """
     versions = history.select(
         F.col("customer_id").alias("_customer"), F.col("version").alias("customer_version"), "address", "kyc_level",
@@ -58,7 +59,7 @@ def fact_customer_as_of(fact: DataFrame, history: DataFrame) -> DataFrame:
         F.col("_from").isNull() | (F.col("_from") <= at),
         F.col("_to").isNull() | (at < F.col("_to")),
     ]
-    return fact.join(versions, reduce(lambda a, b: a & b, holds), "left").select(
+    return fact.join(versions.hint("shuffle_hash"), reduce(lambda a, b: a & b, holds), "left").select(
         "transaction_id", "customer_id", "transaction_timestamp", "amount", "customer_version", "address", "kyc_level")
 
 

@@ -91,6 +91,18 @@ def test_customer_versions_and_facts_as_of(spark):
     assert sorted((r.transaction_id, r.customer_version) for r in facts) == [("T0", 1), ("T1", 1), ("T2", 2), ("T3", 3)]
 
 
+def test_facts_are_not_sorted_to_find_their_customer(spark, capsys):
+    fact = spark.createDataFrame([("T1", "C1", datetime(2024, 3, 1), 5.0)], "transaction_id string, customer_id string, transaction_timestamp timestamp, amount double")
+    history = spark.createDataFrame(
+        [("C1", 1, "Old Road", "high", datetime(2024, 1, 1), None)],
+        "customer_id string, version int, address string, kyc_level string, valid_from timestamp, valid_to timestamp")
+    found = customers.fact_customer_as_of(fact, history)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    assert [(r.transaction_id, r.customer_version) for r in found.collect()] == [("T1", 1)]
+
+
 def test_current_versions_are_the_latest_customers(odd):
     history = customers.customer_history(odd)
     latest = audits.customer_latest_upsert(odd)
