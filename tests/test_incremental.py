@@ -2,10 +2,12 @@
 
 import os
 import tempfile
-from datetime import datetime, timezone
+import time
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 import feeds
 from lakeledger.plans import bronze, refresh
@@ -72,6 +74,42 @@ def test_fact_of_a_day_is_one_file_however_many_tasks_read_it(spark, tmp_path):
     assert runs.fact().count() == 24 and len(runs.fact().inputFiles()) == 2
 
 
+def test_a_later_run_takes_each_new_key_through_the_state_once(spark, tmp_path):
+    """On the second day, one transaction comes again and two are new, one of them twice."""
+    day2 = {"file_name": "transactions_2.csv", "file_modified_at": feeds.T0 + timedelta(days=1)}
+    transactions = feeds.rows("transactions", {}, {"transaction_id": None}, {"amount": "5.00", **day2}, {"transaction_id": None, **day2},
+                              {"transaction_id": "T2", "amount": "7.00", **day2}, {"transaction_id": "T2", "amount": "6.00", **day2},
+                              {"transaction_id": "T3", **day2})
+    m = feeds.model(spark, transactions=transactions)
+    updated = []
+
+    class Progress(StreamingQueryListener):
+        def onQueryStarted(self, event):
+            pass
+
+        def onQueryProgress(self, event):
+            updated.extend(s.numRowsUpdated for s in event.progress.stateOperators)
+
+        def onQueryTerminated(self, event):
+            updated.append("end")
+
+    runs = DailyRuns(spark, {f: m.landed(f) for f in FEEDS}, m.manifest, TableStore(spark, str(tmp_path)))
+    runs.advance(datetime(2024, 1, 1, 23, tzinfo=timezone.utc))
+    listener = Progress()
+    spark.streams.addListener(listener)
+    try:
+        runs.advance()
+        for _ in range(100):  # events arrive a little later
+            if updated.count("end") >= 5:
+                break
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(listener)
+    assert sum(n for n in updated if n != "end") == 2
+    amounts = {r.transaction_id: r.amount for r in runs.verdicts("transactions").select("transaction_id", "amount").collect()}
+    assert amounts == {"T1": 100.0, None: 100.0, "T2": 6.0, "T3": 100.0} and runs.verdicts("transactions").count() == 4
+
+
 def test_restart_after_stop_lands_each_key_once(spark, folder, runs):
     times = runs.run_times()
     with_txns = runs.files.where(F.col("feed") == "transactions").select(F.unix_seconds("_run").alias("s")).distinct()

@@ -74,6 +74,15 @@ def test_splitting_by_repetition_loses_no_row_and_keeps_repeated_keys_together(s
     assert sorted(first.collect(), key=str) == sorted(first_per_key(df, F.col("k"), [F.col("seq")]).collect(), key=str)
 
 
+def test_first_rows_among_given_keys_only(spark):
+    df = spark.range(4000).select(F.when(F.col("id") >= 100, F.col("id") % 3500).cast("string").alias("k"), F.col("id").alias("seq"))
+    keys = df.select("k").distinct()
+    for among in (keys.where("k is null or k % 3 = 0"), keys.where("k % 2 = 0")):
+        first = first_of_mostly_single(df, F.col("k"), [F.col("seq")], among)
+        exact = first_per_key(df, F.col("k"), [F.col("seq")]).join(among.withColumnRenamed("k", "w"), F.col("k").eqNullSafe(F.col("w")), "left_semi")
+        assert sorted(first.collect(), key=str) == sorted(exact.collect(), key=str)
+
+
 def test_rows_with_a_single_key_are_not_sorted_for_the_first_of_each_key(spark):
     df = spark.range(1000).select(F.col("id").alias("k"), F.lit("text").alias("v"))
     plan = first_of_mostly_single(df, F.col("k"), [F.col("v")])._jdf.queryExecution().optimizedPlan().toString()
