@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeledger.functions.text import split_header
+from lakeledger.operators.lookup import join_files
 
 VALUES = "_values"
 NAMES = "_names"
@@ -62,7 +63,7 @@ def value_of(column: str) -> Column:
 def bind_by_header(lines: DataFrame, manifest: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Named columns from positional lines, using each file's header from the manifest."""
     headers = manifest.select("file_name", split_header(F.col("header")).alias(NAMES))
-    joined = lines.join(headers, "file_name")
+    joined = join_files(lines, headers)
     width = F.size(F.col(NAMES))
     is_header = F.slice(F.col(VALUES), 1, width) == F.col(NAMES)
     return joined.where(~is_header).select(

@@ -1,8 +1,10 @@
 from pyspark.sql import functions as F
 
+import feeds
 from lakeledger.operators import Rule, evaluate_rules, first_per_key, flag_reference, last_per_key
 from lakeledger.operators.aggregates import bucket_sums, side_by_side, summarize
 from lakeledger.operators.dedup import first_of_mostly_single, split_repeated
+from lakeledger.plans.bronze import bronze_rows
 
 
 def test_first_and_last_per_key_with_null_keys_and_ties(spark):
@@ -87,3 +89,15 @@ def test_rows_with_a_single_key_are_not_sorted_for_the_first_of_each_key(spark):
     df = spark.range(1000).select(F.col("id").alias("k"), F.lit("text").alias("v"))
     plan = first_of_mostly_single(df, F.col("k"), [F.col("v")])._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Union") < plan.index("Window")
+
+
+def test_lines_find_their_landing_file_without_a_shuffle(spark):
+    m, before = feeds.model(spark), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    lines = m.landed("transactions")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with very many landing files
+    try:
+        for rows in (bronze_rows(lines, m.manifest, ["transaction_id"]), m.with_lineage(lines)):
+            assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+            assert [r.file_path for r in rows.collect()] == ["/landing/transactions/transactions_1.csv"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
