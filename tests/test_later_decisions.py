@@ -69,6 +69,17 @@ def test_review_keeps_every_row_once_and_clean_rows_as_they_were(spark, odd, odd
     assert after.released().count() > 0
 
 
+def test_only_rows_that_a_review_can_free_are_judged_again(spark, tmp_path):
+    base = feeds.model(
+        spark,
+        customers=feeds.rows("customers", {"email": "no address"}, {"customer_id": "C2", "email": "no address"}),
+        accounts=feeds.rows("accounts", {}, {"account_id": "A2", "customer_id": "C2"}, {"account_id": "A3", "customer_id": "nobody"}))
+    after = reviewed(spark, base, [("customers", "C1", "approve", None), ("accounts", "A3", "reject", None)], tmp_path)
+    parts = after.split_held("accounts", base.staged("accounts").where("not is_valid_record"))
+    assert [[r.account_id for r in part.collect()] for part in parts] == [["A2"], ["A3"], ["A1"]]
+    assert {r.account_id: r.released for r in after.staged("accounts").collect()} == {"A1": "parent", "A2": None, "A3": None}
+
+
 def test_withdrawn_file_leaves_what_a_rebuild_without_it_gives(spark, odd, tmp_path):
     for number, name in enumerate([second_file(odd.landed("accounts")), second_file(odd.landed("customers"))]):
         left = WithdrawnModel(odd, name, TableStore(spark, str(tmp_path / str(number))), 1)
